@@ -19,7 +19,11 @@ def _recased(c: str) -> str:
     return f"({_FIRST_UPPER.format(c=c)} || {_REST_LOWER.format(c=c)})"
 
 
-SCREENED_ROWS_SQL = f"""
+def screened_rows_sql(by_file: bool = False) -> str:
+    """The WITH clause; ``by_file`` decides duplicates within each extract file."""
+    batch = ", source_file" if by_file else ""
+    batch_match = " AND fr.source_file = b.source_file" if by_file else ""
+    return f"""
 WITH params AS (
   SELECT clinic_id, profile, code_layout, facility_name AS clinic_facility, email_prefix, email_domain,
          solo_provider_name, solo_provider_email
@@ -32,7 +36,7 @@ base AS (
   FROM roster_rows r JOIN params p ON r.clinic_id = p.clinic_id
 ),
 first_rows AS (
-  SELECT clinic_id, mrn, min(row_id) AS first_row_id FROM base GROUP BY clinic_id, mrn
+  SELECT clinic_id{batch}, mrn, min(row_id) AS first_row_id FROM base GROUP BY clinic_id{batch}, mrn
 ),
 excluded AS (
   SELECT DISTINCT clinic_id, mrn FROM exclusion_list WHERE mrn IS NOT NULL
@@ -91,7 +95,7 @@ matched AS (
   LEFT JOIN device_pick dp ON dp.row_id = b.row_id
   LEFT JOIN device_map dm ON dm.entry_no = dp.entry_no
   LEFT JOIN excluded ex ON ex.clinic_id = b.clinic_id AND ex.mrn = b.mrn
-  JOIN first_rows fr ON fr.clinic_id = b.clinic_id AND fr.mrn IS NOT DISTINCT FROM b.mrn
+  JOIN first_rows fr ON fr.clinic_id = b.clinic_id AND fr.mrn IS NOT DISTINCT FROM b.mrn{batch_match}
 ),
 judged AS (
   SELECT m.*,
@@ -177,6 +181,10 @@ flagged AS (
 )
 """
 
+
+SCREENED_ROWS_SQL = screened_rows_sql()
+SCREENED_BY_FILE_SQL = screened_rows_sql(by_file=True)
+
 SCREENED_OUTPUT = """row_id, clinic_id, mrn, first_name, last_name, patient_name, primary_insurance,
   secondary_insurance, home_phone, cell_phone, email, provider_full_name, provider_email, provider_signature,
   enrollment_date, combined_diagnoses, ccm_filtered_diagnoses, ccm_qualified, rpm_filtered_diagnoses,

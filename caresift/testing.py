@@ -16,7 +16,7 @@ def duckdb_result(folder: str, sql: str, tables=TABLES) -> pd.DataFrame:
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
