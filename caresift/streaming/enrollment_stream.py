@@ -67,6 +67,8 @@ class EnrollmentStream:
         return contrib.join(latest, ["source_file", "_epoch"], "inner").drop("_epoch")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
         self._write(batch, "landed", epoch)
         files = batch.select("source_file").distinct()
         landed = self._read("landed", epoch + 1).drop("_epoch")
@@ -79,13 +81,16 @@ class EnrollmentStream:
         self._write(contributions, "contrib", epoch)
         self._write(files, "touched", epoch)
 
-        written = self.spark.read.parquet(f"{self.state}/contrib/_epoch={epoch}")
-        touched_keys = written.select(*KEY)
+        written = self._read("contrib", epoch + 1)
+        touched_keys = (contributions.select(*KEY).limit(0) if written is None
+                        else written.filter(F.col("_epoch") == epoch).select(*KEY))
         if before is not None:
             touched_keys = touched_keys.unionByName(before.join(files, "source_file", "left_semi").select(*KEY))
         touched_keys = touched_keys.distinct()
         current = self._current_contributions(epoch)
-        recomputed = merge_latest(current.join(touched_keys, KEY, "left_semi"))
+        if current is None:
+            current = contributions.limit(0)
+        recomputed = merge_latest(current.join(touched_keys, KEY, "left_semi").select(*ENROLLMENT_COLUMNS, "_file_first_at"))
         previous = self._latest("enrollments", epoch)
         table = recomputed if previous is None else (
             previous.join(touched_keys, KEY, "left_anti").unionByName(recomputed.select(*previous.columns)))
