@@ -76,12 +76,20 @@ def site_rejected(profile: Profile, place_of_service: Column, facility: Column,
 
 
 def by_profile(profiles: Iterable[Profile], build: Callable[[Profile], Column], otherwise=None,
-               profile_col: str = "profile") -> Column:
-    """CASE over the row's profile: ``build(p)`` for rows of profile ``p``."""
-    expr = None
+               key: Callable[[Profile], object] | None = None, profile_col: str = "profile") -> Column:
+    """CASE over the row's profile: ``build(p)`` for rows of profile ``p``.
+
+    Profiles with equal ``key(p)`` share one branch, so a rule that several
+    profiles apply alike is built and evaluated once.
+    """
+    groups: dict[object, list[Profile]] = {}
     for p in profiles:
-        value = build(p)
-        cond = F.col(profile_col) == F.lit(p.name)
+        groups.setdefault(key(p) if key is not None else p.name, []).append(p)
+    expr = None
+    for members in groups.values():
+        value = build(members[0])
+        names = [p.name for p in members]
+        cond = F.col(profile_col) == F.lit(names[0]) if len(names) == 1 else F.col(profile_col).isin(names)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     if expr is None:
         return F.lit(otherwise)

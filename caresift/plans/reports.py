@@ -18,7 +18,7 @@ from caresift.functions.text import is_blank, is_missing
 from caresift.operators.codes import ccm_lookup, explode_long_codes
 from caresift.operators.contacts import full_name
 from caresift.operators.rules import by_profile, primary_payer_rejected
-from caresift.plans.jobs import screen_each_extract, screened_roster
+from caresift.plans.jobs import screened_roster
 from caresift.plans.profiles import PAYER_ONLY, PROFILES, WIDE_CODES
 from caresift.plans.screening import RULE_FLAGS, excluded_keys, kept_rows, with_clinic
 from caresift.sources.tables import read_table
@@ -104,13 +104,23 @@ def rejection_counts_by_clinic(spark: SparkSession, folder: str, as_of=None) ->
 
 
 def eligible_by_week(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Submitted and passing rows per clinic and ISO week of export (weeks start on Monday)."""
-    roster = read_table(spark, folder, "roster_rows").select(
-        "row_id", "clinic_id", F.to_date(F.date_trunc("week", F.col("extracted_at"))).alias("week_start"))
-    kept = screen_each_extract(spark, folder, as_of).select("row_id", F.lit(True).alias("_kept"))
-    return (roster.join(kept, "row_id", "left")
-            .groupBy("clinic_id", "week_start")
-            .agg(F.count(F.lit(1)).alias("row_count"), _count_if(F.col("_kept")).alias("kept_rows")))
+    """Submitted and passing rows per clinic and ISO week of export (weeks start on Monday).
+
+    Rows are screened per extract file, as clinics submit them. Screened rows
+    carry their own flag, so the counts are one aggregation of the screened
+    roster; rows of clinics without a known profile are counted as submitted,
+    never kept.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("extracted_at"))).alias("week_start")
+    profiles = list(PROFILES.values())
+    screened = screened_roster(spark, folder, as_of, profiles, batch_cols=("source_file",))
+    known = screened.groupBy("clinic_id", week).agg(
+        F.count(F.lit(1)).alias("row_count"), _count_if(~F.col("delete")).alias("kept_rows"))
+    clinics = read_table(spark, folder, "clinics").filter(F.col("profile").isin([p.name for p in profiles]))
+    unknown = (read_table(spark, folder, "roster_rows").join(clinics.select("clinic_id"), "clinic_id", "left_anti")
+               .groupBy("clinic_id", week).agg(F.count(F.lit(1)).alias("row_count"),
+                                               F.lit(0).cast("bigint").alias("kept_rows")))
+    return known.unionByName(unknown)
 
 
 # ------------------------------------------------------------- roster quality

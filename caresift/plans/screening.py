@@ -138,7 +138,7 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
         keyed = (keyed.filter(~definitely(is_wide))
                  .unionByName(keyed.filter(is_wide).join(wide, "row_id", "left"), allowMissingColumns=True))
 
-    uses_codes = by_profile(profiles, lambda p: F.lit(p.uses_codes), False)
+    uses_codes = by_profile(profiles, lambda p: F.lit(p.uses_codes), False, key=lambda p: p.uses_codes)
     layout = F.col("code_layout")
 
     def pick(long_col: str, wide_expr):
@@ -157,24 +157,34 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
         "excluded": definitely(F.col("_excluded")),
         "duplicate": definitely(F.col("row_id") != F.col("_first_row_id")),
         "blank_mrn": blank_key(F.col("mrn")),
-        "primary_payer": by_profile(profiles, lambda p: primary_payer_rejected(p, F.col("primary_insurance")), False),
-        "secondary_payer": by_profile(profiles, lambda p: secondary_payer_rejected(p, F.col("secondary_insurance")), False),
+        "primary_payer": by_profile(profiles, lambda p: primary_payer_rejected(p, F.col("primary_insurance")),
+                                    False, key=lambda p: (p.primary_pattern, p.primary_values)),
+        "secondary_payer": by_profile(profiles, lambda p: secondary_payer_rejected(p, F.col("secondary_insurance")),
+                                      False, key=lambda p: (p.secondary, p.denied_secondary)),
         "site": by_profile(profiles, lambda p: site_rejected(
-            p, F.col("place_of_service"), F.col("facility_name"), F.col("_clinic_facility")), False),
+            p, F.col("place_of_service"), F.col("facility_name"), F.col("_clinic_facility")), False,
+            key=lambda p: p.site),
         "unqualified": uses_codes & F.col("ccm_qualified").isNull() & F.col("rpm_qualified").isNull(),
         "placeholder_email": is_missing(F.col("email")),
     })
     screened = screened.withColumn("delete", any_of(F.col(c) for c in RULE_FLAGS))
 
     # Contact clean-up.
-    recase = by_profile(profiles, lambda p: F.lit(p.recase_names), False)
-    phones = {p.name: cleaned_phones(F.col("home_phone"), F.col("cell_phone"), p.phone_chars, p.strip_cell_phone)
-              for p in profiles}
+    recase = by_profile(profiles, lambda p: F.lit(p.recase_names), False, key=lambda p: p.recase_names)
+
+    def phone_rule(p: Profile):
+        return (p.phone_chars, p.strip_cell_phone)
+
+    phones = {}
+    for p in profiles:
+        if phone_rule(p) not in phones:
+            phones[phone_rule(p)] = cleaned_phones(F.col("home_phone"), F.col("cell_phone"), p.phone_chars,
+                                                   p.strip_cell_phone)
     screened = screened.withColumns({
         "first_name": F.when(recase, capitalized(F.col("first_name"))).otherwise(F.col("first_name")),
         "last_name": F.when(recase, capitalized(F.col("last_name"))).otherwise(F.col("last_name")),
-        "home_phone": by_profile(profiles, lambda p: phones[p.name][0]),
-        "cell_phone": by_profile(profiles, lambda p: phones[p.name][1]),
+        "home_phone": by_profile(profiles, lambda p: phones[phone_rule(p)][0], key=phone_rule),
+        "cell_phone": by_profile(profiles, lambda p: phones[phone_rule(p)][1], key=phone_rule),
         "email": filled_email(F.col("email"), F.col("mrn"), F.col("_email_prefix"), F.col("_email_domain")),
         "enrollment_date": F.date_format(F.lit(as_of), "yyyy-MM-dd"),
     })
@@ -183,7 +193,8 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
     directory_profiles = [p for p in profiles if p.provider == "directory"]
     screened = screened.withColumn("provider_full_name", by_profile(profiles, lambda p: (
         full_name(F.col("provider_first_name"), F.col("provider_last_name")) if p.provider == "directory"
-        else F.col("_solo_name") if p.provider == "solo" else F.lit(None).cast("string"))))
+        else F.col("_solo_name") if p.provider == "solo" else F.lit(None).cast("string")),
+        key=lambda p: p.provider))
     if directory_profiles:
         screened = attach_directory(screened, lookups.providers)
     else:
@@ -191,9 +202,11 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
     screened = screened.withColumns({
         "provider_email": by_profile(profiles, lambda p: (
             F.col("_provider_entry.email") if p.provider == "directory"
-            else F.col("_solo_email") if p.provider == "solo" else F.lit(None).cast("string"))),
+            else F.col("_solo_email") if p.provider == "solo" else F.lit(None).cast("string")),
+            key=lambda p: p.provider),
         "provider_signature": by_profile(profiles, lambda p: (
-            F.col("_provider_entry.signature") if p.provider_signature else F.lit(None).cast("string"))),
+            F.col("_provider_entry.signature") if p.provider_signature else F.lit(None).cast("string")),
+            key=lambda p: p.provider_signature),
     })
     helpers = [c for c in screened.columns if c.startswith("_")]
     return screened.drop(*helpers)
