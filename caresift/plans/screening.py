@@ -76,6 +76,25 @@ def with_clinic(roster: DataFrame, clinics: DataFrame, profiles: Sequence[Profil
     return roster.join(params, "clinic_id", "inner")
 
 
+def code_layouts(clinics: DataFrame, code_profiles: Sequence[str]) -> set[str]:
+    """The code layouts ('long', 'wide') used by clinics of the code-screening profiles.
+
+    Read from the small clinics table when the plan is built, so a run builds
+    only the code branches its clinics need: no diagnosis aggregation without
+    long-layout clinics, and no second roster pass without wide-layout ones.
+    """
+    if not code_profiles:
+        return set()
+    used = (clinics.filter(F.col("profile").isin(list(code_profiles)) & F.col("code_layout").isin("long", "wide"))
+            .select("code_layout").distinct().collect())
+    return {r.code_layout for r in used}
+
+
+def pick_layout(uses_codes, layout, long_value, wide_value):
+    """The long-layout value for long clinics, the wide-layout value for wide ones, NULL otherwise."""
+    return F.when(uses_codes & (layout == "long"), long_value).when(uses_codes & (layout == "wide"), wide_value)
+
+
 def excluded_keys(exclusions: DataFrame) -> DataFrame:
     """Distinct (clinic_id, mrn) of the exclusion list; NULL MRNs never match."""
     return (exclusions.filter(F.col("mrn").isNotNull())
@@ -119,9 +138,10 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
     profiles = list(profiles if profiles is not None else PROFILES.values())
     code_profiles = [p.name for p in profiles if p.uses_codes]
     rows = with_clinic(roster, lookups.clinics, profiles)
+    layouts = code_layouts(lookups.clinics, code_profiles)
 
     matches = None
-    if code_profiles:
+    if "long" in layouts:
         long_clinics = (lookups.clinics
                         .filter((F.col("code_layout") == "long") & F.col("profile").isin(code_profiles))
                         .select("clinic_id"))
@@ -130,7 +150,7 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
     keyed = join_keys(rows, key_table(rows, lookups.exclusions, matches, batch_cols), batch_cols)
 
     is_wide = F.col("code_layout") == "wide"
-    if code_profiles:
+    if "wide" in layouts:
         wide_rows = rows.filter(is_wide & F.col("profile").isin(code_profiles))
         wide = row_matches(wide_rows, lookups.code_lists, lookups.device_map).select(
             "row_id", F.col("_ccm").alias("_w_ccm"), F.col("_rpm").alias("_w_rpm"),
@@ -141,13 +161,21 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
     uses_codes = by_profile(profiles, lambda p: F.lit(p.uses_codes), False, key=lambda p: p.uses_codes)
     layout = F.col("code_layout")
 
-    def pick(long_col: str, wide_expr):
-        return F.when(uses_codes & (layout == "long"), F.col(long_col)).when(uses_codes & is_wide, wide_expr)
-
-    if code_profiles:
-        codes = pick("_codes", wide_code_set(*[F.col(c) for c in WIDE_CODE_COLUMNS]))
-        programs = program_columns(codes, pick("_ccm", F.col("_w_ccm")), pick("_rpm", F.col("_w_rpm")),
-                                   pick("_device_entry", F.col("_w_device_entry")), layout)
+    if layouts:
+        empty_codes = F.lit(None).cast("array<string>")
+        no_device = F.lit(None).cast("struct<entry_no:bigint,device:string,data_point:string>")
+        long_or = (lambda c, empty: F.col(c) if "long" in layouts else empty)
+        wide_or = (lambda c, empty: F.col(c) if "wide" in layouts else empty)
+        wide_codes = wide_code_set(*[F.col(c) for c in WIDE_CODE_COLUMNS]) if "wide" in layouts else empty_codes
+        codes = F.when(uses_codes & (layout == "long"), long_or("_codes", empty_codes)).when(
+            uses_codes & is_wide, wide_codes)
+        programs = program_columns(
+            codes,
+            pick_layout(uses_codes, layout, long_or("_ccm", empty_codes), wide_or("_w_ccm", empty_codes)),
+            pick_layout(uses_codes, layout, long_or("_rpm", empty_codes), wide_or("_w_rpm", empty_codes)),
+            pick_layout(uses_codes, layout, long_or("_device_entry", no_device),
+                        wide_or("_w_device_entry", no_device)),
+            layout)
     else:
         programs = {c: F.lit(None).cast("string") for c in PROGRAM_COLUMNS}
     screened = keyed.withColumns(programs)
