@@ -19,8 +19,8 @@ def _recased(c: str) -> str:
     return f"({_FIRST_UPPER.format(c=c)} || {_REST_LOWER.format(c=c)})"
 
 
-def screened_rows_sql(by_file: bool = False) -> str:
-    """The WITH clause; ``by_file`` decides duplicates within each extract file."""
+def screened_rows_sql(by_file: bool = False, as_of: str = "2026-12-31") -> str:
+    """The WITH clause; ``by_file`` decides duplicates within each extract file, ``as_of`` is the enrollment date."""
     batch = ", source_file" if by_file else ""
     batch_match = " AND fr.source_file = b.source_file" if by_file else ""
     return f"""
@@ -153,7 +153,7 @@ flagged AS (
            (SELECT pd.signature FROM provider_directory pd
             WHERE pd.clinic_id = j.clinic_id AND pd.name = j.full_name ORDER BY pd.entry_no LIMIT 1)
     END AS provider_signature,
-    '2026-12-31' AS enrollment_date,
+    '{as_of}' AS enrollment_date,
     j.combined_codes AS combined_diagnoses,
     j.ccm_codes AS ccm_filtered_diagnoses,
     j.ccm_label AS ccm_qualified,
