@@ -5,8 +5,9 @@ Streaming. Each micro-batch (``foreachBatch``):
 
 1. stores its rows under ``landed/_epoch=N``;
 2. finds the extract files it touched and re-screens each of them whole, from
-   every row of the file landed so far, so a row that lands days late joins its
-   own file's batch and can change what that file contributes;
+   every row of the file landed so far (reading only the epochs that hold rows
+   of those files), so a row that lands days late joins its own file's batch
+   and can change what that file contributes;
 3. stores those files' contributions under ``contrib/_epoch=N`` and the list of
    files under ``touched/_epoch=N`` (a file's current contribution is the one
    from the latest epoch that touched it);
@@ -66,13 +67,27 @@ class EnrollmentStream:
         latest = touched.groupBy("source_file").agg(F.max("_epoch").alias("_epoch"))
         return contrib.join(latest, ["source_file", "_epoch"], "inner").drop("_epoch")
 
+    def _rows_of(self, files: DataFrame, epoch: int) -> DataFrame:
+        """Every landed row of ``files`` up to this epoch.
+
+        Only the epochs that earlier touched one of the files are read (the
+        touched log names them), so a batch reads its own rows plus the
+        earlier partitions its late rows belong to, not all landed data.
+        """
+        epochs = [epoch]
+        touched = self._read("touched", epoch)
+        if touched is not None:
+            earlier = touched.join(files, "source_file", "left_semi").select("_epoch").distinct().collect()
+            epochs += [r._epoch for r in earlier]
+        landed = self._read("landed", epoch + 1).filter(F.col("_epoch").isin(epochs)).drop("_epoch")
+        return landed.join(files, "source_file", "left_semi")
+
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.limit(1).count() == 0:
             return
         self._write(batch, "landed", epoch)
         files = batch.select("source_file").distinct()
-        landed = self._read("landed", epoch + 1).drop("_epoch")
-        rows = landed.join(files, "source_file", "left_semi")
+        rows = self._rows_of(files, epoch)
         kept = kept_rows(screen(rows, self.lookups, self.as_of, list(PROFILES.values()), ("source_file",)),
                          extra=("source_file",))
         contributions = kept.join(file_order(rows), "source_file", "inner")
