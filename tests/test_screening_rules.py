@@ -166,3 +166,14 @@ def test_batches_decide_duplicates_per_file(spark):
                 batch_cols=("source_file",))
     out = {r.row_id: r.duplicate for r in df.collect()}
     assert out == {1: False, 2: False, 3: True}
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    rows = [{"mrn": "000000", "primary_insurance": ok_payer("payer_only"), "secondary_insurance": "Plan G"}
+            for _ in range(40)]
+    rows += [{"mrn": str(i), "primary_insurance": ok_payer("payer_only"), "secondary_insurance": "Plan G"}
+             for i in range(80)]
+    out = run(spark, "payer_only", rows, exclusions=["5"])
+    hot = sorted(r for r, v in out.items() if v["mrn"] == "000000" and not v["delete"])
+    assert hot == [1]
+    assert sum(1 for v in out.values() if not v["delete"]) == 1 + 79
