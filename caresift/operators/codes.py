@@ -86,13 +86,16 @@ def match_aggregates(with_codes: bool = True) -> list[Column]:
 
 def patient_matches(diagnoses: DataFrame, code_lists: DataFrame, device_map: DataFrame) -> DataFrame:
     """One row per long-form patient (clinic_id, mrn) with _codes, _ccm, _rpm and _device_entry."""
-    flagged = with_code_flags(explode_long_codes(diagnoses), code_lists, device_map)
+    # Distinct (patient, code) pairs first: a cheap hash aggregation that also
+    # spreads a heavily charted patient's rows over their codes.
+    pairs = explode_long_codes(diagnoses).select("clinic_id", "mrn", "code").distinct()
+    flagged = with_code_flags(pairs, code_lists, device_map)
     return flagged.groupBy("clinic_id", "mrn").agg(*match_aggregates(with_codes=True))
 
 
 def patient_code_sets(diagnoses: DataFrame) -> DataFrame:
     """One row per (clinic_id, mrn) of the diagnosis rows with its combined code set."""
-    return (explode_long_codes(diagnoses)
+    return (explode_long_codes(diagnoses).select("clinic_id", "mrn", "code").distinct()
             .groupBy("clinic_id", "mrn")
             .agg(F.array_sort(F.collect_set("code")).alias("_codes"))
             .select("clinic_id", "mrn", format_codes(F.col("_codes")).alias("combined_diagnoses")))
