@@ -10,11 +10,14 @@
    Building it needs only aggregations, whose map-side partial aggregation
    collapses a hot key (a placeholder MRN, or NULL) before the shuffle, and
    joins between tables that have one row per key.
-3. The roster joins the key table once. A placeholder MRN can hold a large
-   share of the rows; AQE's skew-join handling splits that partition.
+3. The (row_id, clinic_id, mrn) ids join the key table. A placeholder MRN can
+   hold a large share of the rows; only these narrow ids are shuffled by key,
+   and AQE's skew-join handling splits the hot partition.
 4. Wide-layout rows carry their own codes; only their (row, code) pairs that
-   hit a list are shuffled and joined back by row_id.
-5. Every other rule and clean-up is a projection.
+   hit a list are shuffled and grouped by row_id.
+5. The full-width rows meet both results on row_id: the roster is shuffled
+   once, on a key that spreads evenly.
+6. Every other rule and clean-up is a projection.
 
 Rules only mark rows, so duplicates are decided among all rows, whatever the
 other rules decide. Nothing is written back: the flags live in the plan, so no
@@ -147,7 +150,14 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
                         .select("clinic_id"))
         diagnoses = lookups.diagnoses.join(long_clinics, "clinic_id", "left_semi")
         matches = patient_matches(diagnoses, lookups.code_lists, lookups.device_map)
-    keyed = join_keys(rows, key_table(rows, lookups.exclusions, matches, batch_cols), batch_cols)
+
+    # The key join runs on a narrow projection, so a hot key moves only ids;
+    # its per-row result and the wide-layout matches then meet the full rows
+    # on row_id, which shuffles the full-width roster once, evenly.
+    ids = rows.select("row_id", "clinic_id", *batch_cols, "mrn")
+    per_row = join_keys(ids, key_table(ids, lookups.exclusions, matches, batch_cols), batch_cols).drop(
+        "clinic_id", "mrn", *batch_cols)
+    keyed = rows.join(per_row, "row_id", "left")
 
     is_wide = F.col("code_layout") == "wide"
     if "wide" in layouts:
@@ -155,8 +165,7 @@ def screen(roster: DataFrame, lookups: Lookups, as_of: _dt.date,
         wide = row_matches(wide_rows, lookups.code_lists, lookups.device_map).select(
             "row_id", F.col("_ccm").alias("_w_ccm"), F.col("_rpm").alias("_w_rpm"),
             F.col("_device_entry").alias("_w_device_entry"))
-        keyed = (keyed.filter(~definitely(is_wide))
-                 .unionByName(keyed.filter(is_wide).join(wide, "row_id", "left"), allowMissingColumns=True))
+        keyed = keyed.join(wide, "row_id", "left")
 
     uses_codes = by_profile(profiles, lambda p: F.lit(p.uses_codes), False, key=lambda p: p.uses_codes)
     layout = F.col("code_layout")
