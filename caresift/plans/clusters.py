@@ -45,8 +45,12 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     """(row_id, label): the lowest row_id of each row's component, for rows with at least one key."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("row_id").distinct().withColumn("label", F.col("row_id")).checkpoint()
+    # Edges are stored once, hash-partitioned by row_id (an even key); the
+    # labels keep that partitioning, so the per-round join by row_id does not
+    # move the edges again. The join by contact key is shuffled each round,
+    # where AQE can split a key shared by very many rows.
+    edges = edges.repartition("row_id").checkpoint()
+    labels = edges.groupBy("row_id").agg(F.min("row_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         per_key = (edges.join(labels, "row_id").groupBy("clinic_id", "key").agg(F.min("label").alias("_key_label")))
         per_row = (edges.join(per_key, ["clinic_id", "key"]).groupBy("row_id")
