@@ -19,6 +19,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                 target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of roster and diagnosis data.
+
+    Shuffle partitions start at about one per 128 MB of input, and at least
+    two per core, so every task's share of a shuffle fits in executor memory;
+    AQE then coalesces small partitions and splits skewed ones (a partition 5x
+    the median and over 256 MB). Scan splits of 256 MB keep the number of read
+    tasks proportional to the data.
+    """
+    cores = executor_cores * executors
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "caresift") -> SparkSession:
     """A local session for development and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

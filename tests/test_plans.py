@@ -31,3 +31,13 @@ def test_scans_are_pruned_and_filtered(spark, small):
 def test_duplicates_use_an_aggregate_not_a_window(spark, small):
     plan = plan_of(jobs.screen_all_clinics(spark, small, dt.date(2026, 12, 31)))
     assert "Window" not in plan
+
+
+def test_cluster_settings_scale_with_input():
+    from caresift.session import cluster_conf
+
+    small = cluster_conf(10 * 2**30, executor_cores=4, executors=10)
+    large = cluster_conf(100 * 2**40, executor_cores=8, executors=1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
