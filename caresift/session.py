@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # PySpark records the Python call site of every Column operation for error
+    # messages, a stack walk each time; screening plans build thousands of
+    # expressions, so it is off (a static setting: it applies to new sessions).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
