@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,15 @@ class Lookups:
     providers: DataFrame
 
 
+LOOKUP_TABLES = {
+    "clinics": "clinics", "exclusions": "exclusion_list", "diagnoses": "diagnosis_rows",
+    "code_lists": "code_lists", "device_map": "device_map", "providers": "provider_directory",
+}
+
+
 def load_lookups(spark: SparkSession, folder: str) -> Lookups:
-    return Lookups(
-        clinics=read_table(spark, folder, "clinics"),
-        exclusions=read_table(spark, folder, "exclusion_list"),
-        diagnoses=read_table(spark, folder, "diagnosis_rows"),
-        code_lists=read_table(spark, folder, "code_lists"),
-        device_map=read_table(spark, folder, "device_map"),
-        providers=read_table(spark, folder, "provider_directory"),
-    )
+    """Open the lookup tables; their file listings and footers are read concurrently."""
+    with ThreadPoolExecutor(max_workers=len(LOOKUP_TABLES)) as pool:
+        frames = dict(zip(LOOKUP_TABLES, pool.map(lambda name: read_table(spark, folder, name),
+                                                  LOOKUP_TABLES.values())))
+    return Lookups(**frames)
