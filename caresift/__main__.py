@@ -1,6 +1,7 @@
 """Run a caresift job from the command line and write its result.
 
-    spark-submit -m caresift screen_all_clinics --tables /data/screening --out /out/ready
+    spark-submit --py-files caresift.zip caresift/__main__.py screen_all_clinics \
+        --tables /data/screening --out /out/ready
     python -m caresift rejection_counts_by_clinic --tables /data/screening --show
 
 The session comes from the environment (spark-submit, or a local session when
