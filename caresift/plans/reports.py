@@ -181,11 +181,17 @@ def validate_roster_columns(spark: SparkSession, folder: str, on_violation: str
     ``on_violation`` is 'raise' (fail the run), 'warn' (log a warning) or 'ignore'.
     """
     roster = read_table(spark, folder, "roster_rows")
-    long_form = roster.select("clinic_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ROSTER_FIELDS])).alias("_c"))
-    stats = long_form.groupBy("clinic_id", F.col("_c.column_name").alias("column_name")).agg(
-        F.count(F.col("_c.value")).alias("filled"), _count_if(is_blank(F.col("_c.value")) & F.col("_c.value").isNotNull())
-        .alias("blank"))
+    # One pass: two counters per column per clinic, then the small per-clinic
+    # result is turned into one row per (clinic, column).
+    counters = []
+    for c in ROSTER_FIELDS:
+        counters += [F.count(F.col(c)).alias(f"{c}__filled"),
+                     _count_if(F.col(c).isNotNull() & is_blank(F.col(c))).alias(f"{c}__blank")]
+    per_clinic = roster.groupBy("clinic_id").agg(*counters)
+    stats = per_clinic.select("clinic_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__filled").alias("filled"),
+                 F.col(f"{c}__blank").alias("blank")) for c in ROSTER_FIELDS])).alias("_c")).select(
+        "clinic_id", "_c.column_name", "_c.filled", "_c.blank")
     used = (read_table(spark, folder, "header_aliases").filter(F.col("canonical_name").isNotNull())
             .select("clinic_id", F.col("canonical_name").alias("column_name")).distinct()
             .withColumn("used", F.lit(True)))
