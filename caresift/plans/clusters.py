@@ -50,7 +50,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     # move the edges again. The join by contact key is shuffled each round,
     # where AQE can split a key shared by very many rows.
     edges = edges.repartition("row_id").checkpoint()
-    labels = edges.groupBy("row_id").agg(F.min("row_id").alias("label")).checkpoint()
+    labels = edges.groupBy("row_id").agg(F.min("row_id").alias("label"))
     for _ in range(max_rounds):
         per_key = (edges.join(labels, "row_id").groupBy("clinic_id", "key").agg(F.min("label").alias("_key_label")))
         per_row = (edges.join(per_key, ["clinic_id", "key"]).groupBy("row_id")
