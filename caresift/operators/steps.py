@@ -77,15 +77,19 @@ def read_extract(spark: SparkSession, path: str, expected: Sequence[str] | None
     return df
 
 
-def with_row_order(df: DataFrame, column: str = ROW_ORDER) -> DataFrame:
-    """Give each row its load position: (file, block, position within the split).
-
-    The value orders rows as they were read and is stable for a fixed split
-    layout, so take it at the scan and persist it before any self-join. Use a
-    real ordering column instead where the data has one.
+def with_row_order(df: DataFrame, column: str = ROW_ORDER, source: str = "csv") -> DataFrame:
+    """Give each row its load position.
+
+    For Parquet sources the position is (file, row index in the file), exact
+    whatever the split layout. For CSV it is (file, block, position within the
+    split), stable for a fixed split layout, so take it at the scan and
+    persist it before any self-join. Use a real ordering column instead where
+    the data has one.
     """
-    return df.withColumn(column, F.struct(F.col("_metadata.file_path").alias("file"),
-                                          F.col("_metadata.file_block_start").alias("block"),
+    file_path = F.col("_metadata.file_path").alias("file")
+    if source == "parquet":
+        return df.withColumn(column, F.struct(file_path, F.col("_metadata.row_index").alias("position")))
+    return df.withColumn(column, F.struct(file_path, F.col("_metadata.file_block_start").alias("block"),
                                           F.monotonically_increasing_id().alias("position")))
 
 

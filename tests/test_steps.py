@@ -165,3 +165,13 @@ def test_chain_of_steps_equals_fused_plan(spark, small):
     chained = sorted(tuple(r) for r in df.select(*columns).collect())
     assert chained == sorted(tuple(r) for r in fused.select(*columns).collect())
     assert len(chained) > 0
+
+
+def test_row_order_follows_the_files(spark, tmp_path):
+    df = spark.range(0, 50, numPartitions=1).selectExpr("CAST(id AS STRING) AS mrn")
+    df.write.parquet(str(tmp_path / "pq"))
+    df.write.option("header", True).csv(str(tmp_path / "csv"))
+    for source, frame_ in (("parquet", spark.read.parquet(str(tmp_path / "pq"))),
+                           ("csv", S.read_extract(spark, str(tmp_path / "csv")))):
+        ordered = S.with_row_order(frame_, source=source).orderBy("_row_id").select("mrn").collect()
+        assert [r.mrn for r in ordered] == [str(i) for i in range(50)]
