@@ -1,7 +1,6 @@
 """Standalone screening steps: edge cases, and a chain of steps against the fused plan."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
