@@ -316,3 +316,19 @@ def provider_directory_gaps(spark: SparkSession, folder: str) -> DataFrame:
         "clinic_id", F.col("name").alias("provider_full_name")).distinct()
     return (names.join(directory, ["clinic_id", "provider_full_name"], "left_anti")
             .groupBy("clinic_id", "provider_full_name").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def device_shipments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """One row per enrollment-ready RPM patient with a chosen device: what to ship and where.
+
+    The address is the roster's, unchanged. address_complete is true when the
+    full address, or street, city, state and zip, are all present (not NULL,
+    '' or spaces), so incomplete addresses can be chased before shipping.
+    """
+    kept = _kept(spark, folder, as_of).filter((F.col("rpm_qualified") == "RPM") & F.col("rpm_device").isNotNull())
+    present = {c: ~is_blank(F.col(c)) for c in ("address_line1", "city", "state", "zip", "full_address")}
+    complete = present["full_address"] | (present["address_line1"] & present["city"] & present["state"]
+                                          & present["zip"])
+    return kept.select("row_id", "clinic_id", "mrn", "first_name", "last_name", "rpm_device", "rpm_data_point",
+                       "address_line1", "address_line2", "city", "state", "zip", "full_address",
+                       complete.alias("address_complete"))

@@ -56,3 +56,4 @@ def test_codes_per_patient_quantiles(spark, medium):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(rank - target) <= 0.01 * len(values) + 1 for rank in ranks)
+
