@@ -21,6 +21,15 @@ FROM clinics c LEFT JOIN kept k ON k.clinic_id = c.clinic_id
 GROUP BY c.clinic_id, c.profile
 """
 
+DEVICE_SHIPMENTS_SQL = f"""{_KEPT}
+SELECT row_id, clinic_id, mrn, first_name, last_name, rpm_device, rpm_data_point, address_line1, address_line2,
+  city, state, zip, full_address,
+  coalesce(rtrim(full_address, ' ') <> '', false)
+    OR (coalesce(rtrim(address_line1, ' ') <> '', false) AND coalesce(rtrim(city, ' ') <> '', false)
+        AND coalesce(rtrim(state, ' ') <> '', false) AND coalesce(rtrim(zip, ' ') <> '', false)) AS address_complete
+FROM kept WHERE rpm_qualified = 'RPM' AND rpm_device IS NOT NULL
+"""
+
 DEVICE_DEMAND_BY_CLINIC_SQL = f"""{_KEPT}
 SELECT clinic_id, rpm_device, count(*) AS patients FROM kept WHERE rpm_qualified = 'RPM'
 GROUP BY clinic_id, rpm_device

@@ -175,7 +175,8 @@ flagged AS (
     j.is_excluded, j.is_duplicate, j.is_blank, j.bad_primary, j.bad_secondary, j.bad_site, j.is_unqualified,
     (j.is_excluded OR j.is_duplicate OR j.is_blank OR j.bad_primary OR j.bad_secondary OR j.bad_site
      OR j.is_unqualified) AS "delete",
-    j.profile, j.code_layout, j.source_file, j.email AS roster_email, j.address_line1, j.full_address,
+    j.profile, j.code_layout, j.source_file, j.email AS roster_email, j.address_line1, j.address_line2, j.city,
+    j.state, j.zip, j.full_address,
     j.provider_name, j.extracted_at
   FROM judged j
 )
