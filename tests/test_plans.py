@@ -41,3 +41,14 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_fused_plan_reads_diagnoses_once(spark, small):
+    import re
+
+    plan = plan_of(jobs.screen_all_clinics(spark, small, dt.date(2026, 12, 31)))
+    diagnosis_scans = [line for line in plan.splitlines()
+                       if "FileScan parquet" in line and "diagnosis_rows" in line]
+    assert len(diagnosis_scans) == 1
+    assert "Union" not in plan
+    assert len(re.findall(r"SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin", plan)) > 0
