@@ -1,12 +1,9 @@
 """Probable-person clusters: roster rows linked by a shared phone number or email.
 
 Rows and their contact keys form a bipartite graph; clusters are its connected
-components, found by min-label propagation. Each round moves every row's
-label to the smallest label among rows sharing one of its keys, with two
-aggregations (per key, then per row) that Spark pre-aggregates map-side, so
-a key shared by a huge number of rows never gathers them in one task. A round
-ends with a reliable checkpoint to the shared checkpoint folder, cutting the
-lineage; rounds repeat until no label changes (the graph's diameter).
+components. Every row is linked to the lowest row of each of its keys, and
+the links are followed in about log(n) rounds, however long a chain of shared
+contacts is.
 """
 
 from __future__ import annotations
@@ -15,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresift.functions.text import is_blank
-from caresift.session import checkpoint_dir
+from caresift.operators.components import connected_components
+from caresift.session import stored
 from caresift.sources.tables import read_table
 
-MAX_ROUNDS = 100
-
 
 def phone_key(phone: Column) -> Column:
     """The phone's digits; an 11-digit number starting with 1 loses it; only 10 digits count."""
@@ -41,29 +37,17 @@ def contact_edges(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", "clinic_id", F.explode(F.array_distinct(keys)).alias("key"))
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(row_id, label): the lowest row_id of each row's component, for rows with at least one key."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    # Edges are stored once, hash-partitioned by row_id (an even key); the
-    # labels keep that partitioning, so the per-round join by row_id does not
-    # move the edges again. The join by contact key is shuffled each round,
-    # where AQE can split a key shared by very many rows.
-    edges = edges.repartition("row_id").checkpoint()
-    labels = edges.groupBy("row_id").agg(F.min("row_id").alias("label"))
-    for _ in range(max_rounds):
-        per_key = (edges.join(labels, "row_id").groupBy("clinic_id", "key").agg(F.min("label").alias("_key_label")))
-        per_row = (edges.join(per_key, ["clinic_id", "key"]).groupBy("row_id")
-                   .agg(F.min("_key_label").alias("_candidate")))
-        updated = (labels.join(per_row, "row_id", "left")
-                   .select("row_id", F.least("label", F.coalesce("_candidate", "label")).alias("label"),
-                           (F.coalesce(F.col("_candidate"), F.col("label")) < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("row_id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"contact clusters did not converge in {max_rounds} rounds")
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(row_id, label): the lowest row_id of each row's component, for rows linked to another row.
+
+    All rows of a contact key link to its lowest row, so a key shared by very
+    many rows gives one link per row and not one per pair.
+    """
+    edges = stored(edges)
+    lowest = stored(edges.groupBy("clinic_id", "key").agg(F.min("row_id").alias("first_row")))
+    # Both sides come from storage, so the join exchanges both and Spark can split a hot key.
+    links = edges.join(lowest, ["clinic_id", "key"]).select("row_id", "first_row")
+    return connected_components(links).select(F.col("node").alias("row_id"), F.col("component").alias("label"))
 
 
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +62,6 @@ def clusters_of(rows: DataFrame) -> DataFrame:
     labels = connected_labels(contact_edges(rows))
     assigned = (rows.select("row_id", "clinic_id", "mrn").join(labels, "row_id", "left")
                 .withColumn("cluster_id", F.coalesce(F.col("label"), F.col("row_id"))))
-    stats = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_rows"),
-                                               F.count_distinct("mrn").alias("cluster_mrns"))
+    stats = stored(assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_rows"),
+                                                      F.count_distinct("mrn").alias("cluster_mrns")))
     return assigned.join(stats, "cluster_id").select("row_id", "clinic_id", "cluster_id", "cluster_rows", "cluster_mrns")

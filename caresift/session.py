@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening plans rely on: AQE re-plans joins at run time, splits
 # skewed join partitions (a placeholder MRN can hold a large share of rows) and
@@ -59,9 +59,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cares
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only a local-mode session that
-    has none gets a fresh temporary folder, because there driver and executors
-    share one machine; on a cluster the setting is required.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a session whose driver and
+    executors are one process (master ``local`` or ``local[n]``) may lack it: it
+    gets a fresh folder in its warehouse. On a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,8 +69,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        configured = tempfile.mkdtemp(prefix="caresift-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder beside the checkpoints and read it back.
+
+    Later steps then neither recompute ``df`` nor depend on any executor's disk.
+    Columnar files take less room than ``checkpoint()`` for wide or long rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
