@@ -27,7 +27,8 @@ from caresift.llm.token_counts import PRE_TOKEN, byte_symbols
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 10_000
+SWEEPS = 2
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -89,8 +90,9 @@ def drain(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[in
 
     The emptiest sequence gives a piece away where it fits tightest. If none
     fits, it exchanges one or two of its pieces for a shorter one of a fuller
-    sequence. A sequence that can do neither is final. The search ends when the
-    number of sequences reaches its lower bound or all are final.
+    sequence. A sequence that can do neither rests until the next sweep. The
+    search ends when the number of sequences reaches its lower bound, when a
+    sweep exchanges nothing, or after ``SWEEPS`` of them.
     """
     fill = np.array([lengths[b].sum() for b in bins], dtype=np.int64)
     least = -(-int(fill.sum()) // size)
@@ -99,6 +101,7 @@ def drain(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[in
     for b, content in enumerate(bins):
         slot[content] = b
     final = np.zeros(len(bins), dtype=bool)
+    sweep, exchanged = 0, False
 
     def place(item: int, target: int) -> None:
         source = slot[item]
@@ -111,7 +114,11 @@ def drain(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[in
     while used > least:
         open_bins = np.flatnonzero((fill > 0) & (fill < size) & ~final)
         if not len(open_bins):
-            break
+            sweep += 1
+            if not exchanged or sweep == SWEEPS:
+                break
+            final[:], exchanged = False, False  # exchanges may have made room for a sequence that was stuck
+            continue
         source = int(open_bins[np.argmin(fill[open_bins])])
         while bins[source]:
             targets = np.flatnonzero((fill >= fill[source]) & (fill < size))
@@ -141,6 +148,7 @@ def drain(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[in
             place(best[1], source)
             for item in best[0]:
                 place(item, target)
+            exchanged = True
         final[source] = True
         used = int((fill > 0).sum())
     return [b for b in bins if b]
