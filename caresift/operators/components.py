@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from caresift.session import stored
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other") % (1 << 31))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points at one other node, which points nowhere."""
+    ends = links.select("node", F.lit(1).alias("points"), F.lit(0).alias("target")).unionByName(
+        links.select(F.col("other").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("target")))
+    return (ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("target").alias("target"))
+            .filter("points + target > 1").isEmpty())
 
 
 def _attach(neighbours: DataFrame, larger_only: bool) -> DataFrame:
@@ -45,12 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns[:2])
     current = stored(links.filter(a.isNotNull() & b.isNotNull() & (a != b))
                      .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
-    seen = _fingerprint(current)
-    while seen[0]:
+    while not _settled(current):
         both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
         current = _attach(_attach(both, larger_only=True), larger_only=False)
-        now = _fingerprint(current)
-        if now == seen:
-            break
-        seen = now
     return current.select("node", F.col("other").alias("component"))
