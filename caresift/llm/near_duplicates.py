@@ -7,11 +7,11 @@
 2. Texts with equal sets form one class, and only its lowest id goes on. A
    text copied any number of times so costs one row per copy.
 3. Bands of slots put classes into buckets. Each member is compared with the
-   bucket's lowest-ranked member first, and only buckets that this leaves in
+   bucket's most central one first, and only buckets that this leaves in
    several groups compare more members, sixteen times as many each round,
    until every pair is compared or already grouped. A bucket of near copies of
    one text costs one comparison per member, and no bucket is capped.
-4. A comparison counts shingles of the two full texts.
+4. A comparison intersects the shingle sets of the two full texts.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caresift.llm.batches import text_slices
-from caresift.llm.shingles import mixed, shingle_set, shingle_sets, word_hashes
+from caresift.llm.shingles import mixed, shingle_sets
 from caresift.operators.components import connected_components
 from caresift.session import stored
 
@@ -32,6 +32,7 @@ SLOTS = 97  # a prime, so that a linear map over the slots is a permutation
 BANDS = 24
 BAND_SLOTS = 4
 FIRST_MEMBERS = 16
+BROADCAST_BYTES = 32_000_000
 SIGNATURE = "struct<shingles:bigint,digest:binary,bands:array<bigint>>"
 
 
@@ -85,19 +86,13 @@ def signature(text: Column, width: int) -> Column:
     return sign(text)
 
 
-def similar(a: Column, b: Column, width: int, percent: int) -> Column:
-    """Whether the shingle sets of two texts overlap by at least ``percent`` of their union."""
+def shingle_array(text: Column, width: int) -> Column:
+    @F.pandas_udf("array<bigint>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        texts = texts.fillna("").tolist()
+        return pd.Series([s.view(np.int64) for a, b in text_slices(texts) for s in shingle_sets(texts[a:b], width)])
 
-    @F.pandas_udf("boolean")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            s, t = (shingle_set(w, width) for w in word_hashes([x, y]))
-            common = len(s) + len(t) - len(np.union1d(s, t))
-            out.append(100 * common >= percent * (len(s) + len(t) - common))
-        return pd.Series(out, dtype=bool)
-
-    return compare(a, b)
+    return shingles(text)
 
 
 def _rank(node: str) -> Column:
@@ -129,12 +124,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
                    .select(F.col("doc_id").alias("a"), F.col("node").alias("b")).filter("a <> b"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        texts = stored(rows.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stored(rows.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                      .select("doc_id", shingle_array(F.col("text"), width).alias("s")))
+        held = 8 * (sets.agg(F.sum(F.size("s"))).first()[0] or 0)
+        # Few sets, which many pairs may share, go to every executor; more are shuffled to their pairs.
+        sent = F.broadcast(sets) if held <= BROADCAST_BYTES else sets
+        left = sent.select(F.col("doc_id").alias("a"), F.col("s").alias("set_a"))
+        right = sent.select(F.col("doc_id").alias("b"), F.col("s").alias("set_b"))
+        both = F.size("set_a") + F.size("set_b")
+        common = F.size(F.array_intersect("set_a", "set_b"))
         return stored(pairs.join(left, "a").join(right, "b")
-                      .filter(similar(F.col("text_a"), F.col("text_b"), width, percent)).select("a", "b"))
+                      .filter(100 * common >= percent * (both - common)).select("a", "b"))
 
     def candidates(joined: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes alone do not rule the similarity out."""
@@ -142,28 +143,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
                               & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
-    lowest = F.min(F.struct(_rank("node").alias("r"), F.col("node"), F.col("size")))
-    buckets = stored(members.groupBy("bucket").agg(lowest.alias("low"), F.count(F.lit(1)).alias("members"))
-                     .filter("members > 1").select("bucket", "members", F.col("low.node").alias("other"),
-                                                   F.col("low.size").alias("other_size")))
-    shared = stored(members.join(buckets, "bucket"))
+    sizes = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
+    crowded = stored(members.join(sizes, "bucket"))
+    # The text that others were copied from shares most buckets with most of them.
+    company = stored(crowded.groupBy("node").agg(F.sum("members").alias("company")))
+    center = F.max(F.struct("company", "node", "size"))
+    centers = stored(crowded.join(company, "node").groupBy("bucket").agg(center.alias("c"))
+                     .select("bucket", F.col("c.node").alias("other"), F.col("c.size").alias("other_size")))
+    shared = crowded.join(centers, "bucket")
     tested = stored(candidates(shared))
     links = links.unionByName(confirmed(tested))
     groups = connected_components(links)
 
-    larger = shared.filter("members > 2").select("bucket", "members", "node", "size", _rank("node").alias("r"))
+    larger = crowded.filter("members > 2").select("bucket", "members", "node", "size", _rank("node").alias("r"))
     reach, before = FIRST_MEMBERS, 0
     while True:
         grouped = stored(larger.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        split = stored(grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                       .filter("lo <> hi").select("bucket"))
+        split = (grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                 .filter("lo <> hi").select("bucket"))
         grouped = stored(grouped.filter(F.col("members") > before).join(split, "bucket"))
         if grouped.isEmpty():
             break
         place = F.col("r") * F.col("members")
-        hubs = stored(grouped.filter((place < reach) & (place >= before))
-                      .select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                              F.col("component").alias("other_component")))
+        hubs = grouped.filter((place < reach) & (place >= before)).select(
+            "bucket", F.col("node").alias("other"), F.col("size").alias("other_size"),
+            F.col("component").alias("other_component"))
         pairs = stored(candidates(grouped.join(hubs, "bucket").filter("component <> other_component"))
                        .join(tested, ["a", "b"], "left_anti"))
         tested, links = tested.unionByName(pairs), links.unionByName(confirmed(pairs))
