@@ -34,11 +34,21 @@ def _profile_rows(spark: SparkSession, folder: str, profiles: list[Profile]) ->
     return with_clinic(_roster(spark, folder), clinics, profiles)
 
 
+def join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """Left-join one row per patient.
+
+    ``patients`` is an aggregate that already lies by clinic and MRN. Comparing
+    MRNs null-safely makes Spark exchange both sides anew, and only then can it
+    split the placeholder MRN that many rows share. A null MRN matches nothing.
+    """
+    return join_keys(rows, patients.filter(F.col("mrn").isNotNull()))
+
+
 def flag_excluded(spark: SparkSession, folder: str) -> DataFrame:
     """excluded: the clinic's exclusion list holds exactly this MRN."""
     roster = _roster(spark, folder).select("row_id", "clinic_id", "mrn")
     marks = excluded_keys(read_table(spark, folder, "exclusion_list"))
-    return (roster.join(marks, ["clinic_id", "mrn"], "left")
+    return (join_patients(roster, marks)
             .select("row_id", "clinic_id", definitely(F.col("_excluded")).alias("excluded")))
 
 
@@ -121,7 +131,7 @@ def program_rows(spark: SparkSession, folder: str, layouts=("long", "wide")) ->
         diagnoses = lookups.diagnoses.join(
             lookups.clinics.filter(F.col("code_layout") == "long").select("clinic_id"), "clinic_id", "left_semi")
         matches = patient_matches(diagnoses, lookups.code_lists, lookups.device_map)
-        parts.append(long_rows.join(matches, ["clinic_id", "mrn"], "left"))
+        parts.append(join_patients(long_rows, matches))
     if "wide" in layouts:
         wide_rows = rows.filter(F.col("code_layout") == "wide")
         wide = row_matches(wide_rows, lookups.code_lists, lookups.device_map)
@@ -142,7 +152,7 @@ def patient_code_sets(spark: SparkSession, folder: str) -> DataFrame:
 def attach_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every long-layout roster row with its patient's combined code set; row count unchanged."""
     rows = _code_rows(spark, folder, ("long",)).select("row_id", "clinic_id", "mrn")
-    return rows.join(patient_code_sets(spark, folder), ["clinic_id", "mrn"], "left").select(
+    return join_patients(rows, patient_code_sets(spark, folder)).select(
         "row_id", "clinic_id", "mrn", "combined_diagnoses")
 
 
