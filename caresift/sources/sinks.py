@@ -11,15 +11,25 @@ from pyspark.sql.types import StructType
 from caresift.sources.extract_lines import decode_field, split_fields
 
 
-def write_partitioned_table(df: DataFrame, path: str, partition_col: str = "clinic_id") -> DataFrame:
+def empty_partitions(df: DataFrame, run: DataFrame, partition_col: str) -> list[str]:
+    """The partition values of ``run`` of which ``df`` has no row."""
+    return [r[0] for r in run.select(partition_col).distinct().join(
+        df.select(partition_col).distinct(), partition_col, "left_anti").collect()]
+
+
+def write_partitioned_table(df: DataFrame, path: str, partition_col: str = "clinic_id",
+                            run: DataFrame | None = None) -> DataFrame:
     """Write ``df`` as Parquet, one folder per ``partition_col`` value, and return it as read back.
 
-    Dynamic partition overwrite replaces only the partitions present in ``df``;
-    other clinics' partitions stay as they were. The read uses the written
+    Dynamic partition overwrite replaces only the partitions present in ``df``.
+    ``run`` names all those that the run covered: one without any row left is
+    overwritten by an empty one. Other partitions stay as they were. The read uses the written
     schema, so partition values are not re-typed (an id like '0012' stays text).
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    for value in empty_partitions(df, run, partition_col) if run is not None else []:
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
     schema: StructType = df.schema
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
@@ -36,13 +46,15 @@ def csv_line(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *[csv_field(F.col(c).cast("string")) for c in columns])
 
 
-def write_csv_by(df: DataFrame, path: str, partition_col: str = "clinic_id", folder_key: str = "clinic") -> None:
+def write_csv_by(df: DataFrame, path: str, partition_col: str = "clinic_id", folder_key: str = "clinic",
+                 run: DataFrame | None = None) -> None:
     """Write one folder of CSV files per ``partition_col`` value, each file starting with a header.
 
     Lines are encoded by ``csv_line`` and handed to Spark's CSV writer as a
     single column whose name is the header line; with a separator that never
     occurs and quote escaping off, the writer emits each line unchanged and
-    puts the header at the top of every file.
+    puts the header at the top of every file. Folders of ``run`` without any row
+    left are overwritten by empty ones.
     """
     header = ",".join(df.columns)
     lines = df.select(csv_line(df.columns).alias(header), F.col(partition_col).alias(folder_key))
@@ -50,6 +62,8 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str = "clinic_id", fol
      .options(header=True, sep="\u0001", quote='"', escapeQuotes=False, quoteAll=False,
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))
+    for value in empty_partitions(df, run, partition_col) if run is not None else []:
+        df.select(F.lit("").alias("value")).limit(0).write.mode("overwrite").text(f"{path}/{folder_key}={value}")
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

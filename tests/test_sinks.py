@@ -41,3 +41,15 @@ def test_screened_roster_round_trips(spark, small, tmp_path):
     expected = screen_all_clinics(spark, small, dt.date(2026, 12, 31)).toPandas()
     assert not compare(write_screened_roster(spark, small, str(tmp_path / "t")), expected)
     assert not compare(export_enrollment_csv(spark, small, str(tmp_path / "c")), expected)
+
+
+def test_clinic_that_lost_all_rows_is_emptied_and_others_stay(spark, tmp_path):
+    df = odd_rows(spark)
+    table, files = str(tmp_path / "table"), str(tmp_path / "csv")
+    write_partitioned_table(df, table)
+    write_csv_by(df, files)
+    covered, left = df.filter("clinic_id = 'C2'"), df.filter("clinic_id = 'C2' AND row_id > 3")
+    back = write_partitioned_table(left, table, run=covered)
+    write_csv_by(left, files, run=covered)
+    assert {r.row_id for r in back.collect()} == {1, 2}
+    assert {r.row_id for r in read_csv_files(spark, files, df.schema).collect()} == {1, 2}
