@@ -41,17 +41,18 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="caresift", description="Run a roster screening job.")
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("--tables", required=True, help="folder holding the Parquet tables")
-    parser.add_argument("--out", help="where to write the result")
+    result_to = parser.add_mutually_exclusive_group(required=True)
+    result_to.add_argument("--out", help="where to write the result")
+    result_to.add_argument("--show", action="store_true", help="print the first rows instead of writing")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--as-of", help="enrollment date, yyyy-mm-dd")
-    parser.add_argument("--show", action="store_true", help="print the first rows instead of writing")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"caresift-{args.job}").getOrCreate()
     fn = registry[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.tables, **kwargs)
-    if args.show or not args.out:
+    if args.show:
         result.show(20, truncate=False)
     elif args.format == "csv":
         if "clinic_id" in result.columns:

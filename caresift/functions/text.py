@@ -28,8 +28,3 @@ def capitalize_first(c: Column) -> Column:
 def strip_chars(c: Column, chars: str) -> Column:
     """Remove every occurrence of each character in ``chars``."""
     return F.translate(c, chars, "")
-
-
-def concat_skip_nulls(*cols: Column) -> Column:
-    """Concatenate, treating NULL parts as empty."""
-    return F.concat_ws("", *cols)

@@ -21,6 +21,7 @@ from caresift.operators.rules import by_profile, primary_payer_rejected
 from caresift.plans.jobs import screened_roster
 from caresift.plans.profiles import PAYER_ONLY, PROFILES, WIDE_CODES
 from caresift.plans.screening import RULE_FLAGS, excluded_keys, kept_rows, with_clinic
+from caresift.session import stored
 from caresift.sources.tables import read_table
 
 REASON_NAMES = {
@@ -187,7 +188,7 @@ def validate_roster_columns(spark: SparkSession, folder: str, on_violation: str
     for c in ROSTER_FIELDS:
         counters += [F.count(F.col(c)).alias(f"{c}__filled"),
                      _count_if(F.col(c).isNotNull() & is_blank(F.col(c))).alias(f"{c}__blank")]
-    per_clinic = roster.groupBy("clinic_id").agg(*counters)
+    per_clinic = stored(roster.groupBy("clinic_id").agg(*counters))
     stats = per_clinic.select("clinic_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__filled").alias("filled"),
                  F.col(f"{c}__blank").alias("blank")) for c in ROSTER_FIELDS])).alias("_c")).select(
@@ -200,7 +201,7 @@ def validate_roster_columns(spark: SparkSession, folder: str, on_violation: str
                       "filled", "blank"))
     report = report.withColumn("violation", ~F.col("used") & (F.col("filled") > 0))
     if on_violation != "ignore":
-        bad = report.filter(F.col("violation")).select("clinic_id", "column_name").limit(20).collect()
+        bad = report.filter(F.col("violation")).select("clinic_id", "column_name").collect()
         if bad:
             message = "roster columns filled but not used by the clinic: " + ", ".join(
                 f"{r.clinic_id}.{r.column_name}" for r in bad)

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caresift.sources.extract_lines import decode_field, split_fields
-
 
 def empty_partitions(df: DataFrame, run: DataFrame, partition_col: str) -> list[str]:
     """The partition values of ``run`` of which ``df`` has no row."""
@@ -68,8 +66,7 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str = "clinic_id", fol
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``write_csv_by`` back into ``schema``, with the same quoting rules."""
-    header = ",".join(schema.fieldNames())
-    text = spark.read.text(path).filter(F.col("value") != header)
-    values = F.transform(split_fields(F.col("value")), lambda raw: decode_field(raw))
-    return text.select(*[F.try_element_at(values, F.lit(i + 1)).cast(field.dataType).alias(field.name)
-                         for i, field in enumerate(schema.fields)])
+    # Text never holds the null mark, so only unquoted empty fields read as NULL.
+    return (spark.read.schema(schema).options(header=True, quote='"', escape='"', nullValue="\u0001", emptyValue="",
+                                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path).select(schema.fieldNames()))

@@ -22,7 +22,6 @@ the stream's checkpoint this gives no lost and no doubled rows across restarts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +29,7 @@ from pyspark.sql.types import StructType
 from caresift.plans.enrollments import ENROLLMENT_COLUMNS, KEY, file_order, merge_latest
 from caresift.plans.profiles import PROFILES
 from caresift.plans.screening import kept_rows, screen
-from caresift.sources.tables import Lookups
+from caresift.sources.tables import Lookups, read_if_written
 
 
 class EnrollmentStream:
@@ -41,11 +40,8 @@ class EnrollmentStream:
         self.as_of = as_of
 
     def _read(self, name: str, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.state}/{name}")
-        except AnalysisException:
-            return None
-        return df if before is None else df.filter(F.col("_epoch") < before)
+        df = read_if_written(self.spark, f"{self.state}/{name}")
+        return df if df is None or before is None else df.filter(F.col("_epoch") < before)
 
     def _write(self, df: DataFrame, name: str, epoch: int) -> None:
         (df.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite")

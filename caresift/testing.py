@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = ("roster_rows", "diagnosis_rows", "exclusion_list", "extract_lines", "clinics", "header_aliases",
-          "code_lists", "device_map", "provider_directory", "customer", "orders", "nation", "supplier")
+          "code_lists", "device_map", "provider_directory", "exclusion_list_before", "code_lists_before", "device_map_before",
+          "customer", "orders", "nation", "supplier")
 
 
 def duckdb_result(folder: str, sql: str, tables=TABLES) -> pd.DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 
 def test_device_shipments_against_pandas(spark, small):
@@ -26,3 +27,15 @@ def test_device_shipments_against_pandas(spark, small):
     got = {r.row_id: (r.rpm_device, r.address_line1, r.zip, r.address_complete)
            for r in device_shipments(spark, small, dt.date(2026, 12, 31)).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_unused_column_with_values_can_fail_the_run(spark, small, tmp_path):
+    from caresift.plans.reports import validate_roster_columns
+    from caresift.sources.tables import read_table
+
+    aliases = read_table(spark, small, "header_aliases")
+    read_table(spark, small, "roster_rows").write.parquet(str(tmp_path / "roster_rows.parquet"))
+    aliases.filter("canonical_name <> 'mrn'").write.parquet(str(tmp_path / "header_aliases.parquet"))
+    with pytest.raises(ValueError) as error:
+        validate_roster_columns(spark, str(tmp_path), on_violation="raise")
+    assert str(error.value).count(".mrn") == aliases.select("clinic_id").distinct().count()

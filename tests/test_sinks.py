@@ -12,7 +12,8 @@ def odd_rows(spark):
     # Made-up values that CSV writers commonly get wrong.
     rows = [(1, "0012", None, "", " lead", "trail ", 'say "hi"', "a,b", "007"),
             (2, "0012", "x", None, "", "  ", "", "é", None),
-            (3, "C2", "y", "z", "multi space", "tab\tin", '"', ",", "0")]
+            (3, "C2", "y", "z", "multi space", "tab\tin", '"', ",", "0"),
+            (4, "C2", "#", "a\\", "\\", '\\"', "'", '""', " ")]
     return spark.createDataFrame(rows, "row_id bigint, clinic_id string, a string, b string, c string, d string, "
                                        "e string, f string, g string")
 
@@ -33,7 +34,7 @@ def test_partitioned_table_overwrites_only_clinics_in_run(spark, tmp_path):
     rerun = df.filter("clinic_id = 'C2'").withColumn("a", df["a"].substr(1, 0))
     back = write_partitioned_table(rerun, path)
     rows = {r.row_id: r for r in back.collect()}
-    assert set(rows) == {1, 2, 3}
+    assert set(rows) == {1, 2, 3, 4}
     assert rows[3].a == "" and rows[1].c == " lead" and rows[1].clinic_id == "0012"
 
 
@@ -48,8 +49,14 @@ def test_clinic_that_lost_all_rows_is_emptied_and_others_stay(spark, tmp_path):
     table, files = str(tmp_path / "table"), str(tmp_path / "csv")
     write_partitioned_table(df, table)
     write_csv_by(df, files)
-    covered, left = df.filter("clinic_id = 'C2'"), df.filter("clinic_id = 'C2' AND row_id > 3")
+    covered, left = df.filter("clinic_id = 'C2'"), df.filter("clinic_id = 'C2' AND row_id > 4")
     back = write_partitioned_table(left, table, run=covered)
     write_csv_by(left, files, run=covered)
     assert {r.row_id for r in back.collect()} == {1, 2}
     assert {r.row_id for r in read_csv_files(spark, files, df.schema).collect()} == {1, 2}
+
+
+def test_row_equal_to_the_header_stays(spark, tmp_path):
+    df = spark.createDataFrame([("clinic_id", "a"), ("C1", "x")], "clinic_id string, a string")
+    write_csv_by(df, str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv_files(spark, str(tmp_path / "csv"), df.schema).collect())) == [("C1", "x"), ("clinic_id", "a")]
