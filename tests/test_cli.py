@@ -5,7 +5,7 @@ from caresift.__main__ import available_jobs, main
 
 def test_registry_covers_the_jobs():
     jobs = available_jobs()
-    for name in ("screen_all_clinics", "rejection_reasons", "ingest_extract_files", "approx_top_codes"):
+    for name in ("screen_all_clinics", "rejection_reasons", "ingest_extract_files", "approx_top_codes", "audit_screening"):
         assert name in jobs
 
 
