@@ -65,9 +65,10 @@ def read_extract(spark: SparkSession, path: str, expected: Sequence[str] | None
 
     An unquoted empty field is NULL and a quoted empty field is ''; doubled
     quotes escape a quote. A file whose header differs from the first one's, or
-    a record with another field count than its header, fails the run. With ``expected``, the header must hold exactly
-    those names, in order. ``multi_line`` allows quoted line breaks, at the
-    cost of reading each file in one piece.
+    a record with another field count than its header, fails the run. With
+    ``expected``, the header must hold exactly those names, in order.
+    ``multi_line`` allows quoted line breaks, at the cost of reading each file
+    in one piece.
     """
     df = (spark.read.options(header=True, inferSchema=False, escape='"', quote='"', nullValue=_NULL_SENTINEL,
                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
