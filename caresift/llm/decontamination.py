@@ -35,10 +35,10 @@ _last: dict[str, ahocorasick.Automaton] = {}
 
 def windows(text: str, size: int) -> set[str]:
     """The text's patterns: runs of ``size`` words between single spaces, as bytes held in characters."""
-    words = encoded(text).translate(WORD_BYTES).decode("latin-1").split()
+    words = encoded(text).translate(WORD_BYTES).split()
     if not words:
         return set()
-    return {f" {' '.join(words[i:i + size])} " for i in range(max(1, len(words) - size + 1))}
+    return {f" {b' '.join(words[i:i + size]).decode('latin-1')} " for i in range(max(1, len(words) - size + 1))}
 
 
 def build(patterns: list[tuple[str, list[str]]]) -> ahocorasick.Automaton:

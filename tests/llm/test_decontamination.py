@@ -57,6 +57,16 @@ def test_offsets_lead_back_to_the_original_text(spark):
     assert text[run.start:run.end] == "The QUICK, brown fox -- jumps over\nthe lazy dog; again today"
 
 
+def test_letters_whose_bytes_look_like_white_space(spark):
+    items = [(1, "on va à la plage à midi avec Åsa et à vélo"), (2, "хорошо что Россия и Рим так хороши в холод и в жару"), (3, "他的 考 試")]
+    docs = [f"Före. {text}! Efter" for _, text in items]
+    benchmark = Benchmark(spark.createDataFrame(items, "item_id int, text string"))
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string").select("doc_id", benchmark.hits(F.col("text")).alias("h"))
+    rows = df.select("doc_id", "h.*", hit_words(F.col("h"))).collect()
+    assert [(r[1], r[4], r[3]) for r in sorted(rows)] == [brute_force(t, items) for t in docs]
+    assert [r[4] for r in sorted(rows)] == [len(words_of(text)) for _, text in items]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "item_id int, text string")
     benchmark = Benchmark(empty)
