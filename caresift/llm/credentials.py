@@ -24,7 +24,7 @@ STRONG = [
     ("hex", r"[0-9a-f]{24,}+", 0, 24),
 ]
 # Parts of multipart credentials. An access identifier counts as an identifier.
-SECRET = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{32,88}+={0,2}(?![A-Za-z0-9+/_=-])"
+SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9+/_=-])"
 IDENTIFIER = r"""(?i:client_?id|account_?(?:id|name)|user_?name|access_?key_?id|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+"""
 ENDPOINT = r"""(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s"'<>]{4,}+|(?i:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"""
 ORDER = {"assign": 0, "access": 1, "hex": 2, "linked_id": 3, "linked_secret": 4}
@@ -51,6 +51,18 @@ def _matches(text: Column, kind: str, pattern: str, group: int = 0, shortest: in
     return F.aggregate(cuts, start, step, lambda acc: acc["spans"])
 
 
+def _apart(parts: Column) -> Column:
+    """The parts, in order, without random strings that are the value of an identifier."""
+    start = F.struct(F.lit(0).cast("bigint").alias("identified"), F.array().cast(SPAN).alias("kept"))
+
+    def step(acc: Column, part: Column) -> Column:
+        value = (part["kind"] == "linked_secret") & (part["start"] < acc["identified"])
+        return F.struct(F.when(part["kind"] == "linked_id", part["end"]).otherwise(acc["identified"]).alias("identified"),
+                        F.when(value, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(part))).alias("kept"))
+
+    return F.aggregate(parts, start, step, lambda acc: acc["kept"])
+
+
 def _near(parts: Column, forward: bool, scope: int) -> Column:
     """The weak parts that lie within ``scope`` characters behind (or before) a part of another kind."""
     far = F.lit(-(1 << 40) if forward else 1 << 40).cast("bigint")
@@ -89,9 +101,9 @@ def with_credentials(docs: DataFrame, name: str = "credentials", text_column: st
     outside = F.filter(F.col(f"{work}secret"), lambda s: ~F.exists(
         F.col(f"{work}strong"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     weak = weak.withColumn(f"{work}secret", outside)
-    parts = F.when(F.size(f"{work}secret") > 0, F.array_sort(F.concat(
+    parts = F.when(F.size(f"{work}secret") > 0, _apart(F.array_sort(F.concat(
         F.col(f"{work}secret"), F.filter(F.col(f"{work}strong"), lambda s: s["kind"] == "access"),
-        _matches(text, "linked_id", IDENTIFIER), _matches(text, "endpoint", ENDPOINT))))
+        _matches(text, "linked_id", IDENTIFIER), _matches(text, "endpoint", ENDPOINT)))))
     linked = weak.withColumn(f"{work}parts", parts)
     near = F.array_union(_near(F.col(f"{work}parts"), True, scope), _near(F.col(f"{work}parts"), False, scope))
     spans = F.when(F.col(f"{work}parts").isNull(), F.col(f"{work}strong")).otherwise(
