@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caresift.llm.batches import text_slices, words_of
@@ -179,16 +179,48 @@ class LanguageModel:
                 for i, k in enumerate(best)]
 
 
+def shares(sizes: dict[str, int], total: int) -> dict[str, int]:
+    """Share out ``total`` texts evenly; what small languages leave goes to larger ones, and each gets one at least."""
+    out: dict[str, int] = {}
+    for lang in sorted(sizes, key=lambda k: (sizes[k], k)):
+        out[lang] = min(sizes[lang], max(1, total // (len(sizes) - len(out))))
+        total -= out[lang]
+    return out
+
+
+def draw(known: DataFrame, sample: int) -> DataFrame:
+    """Draw each language's share of ``sample`` rows of (lang, text, _order), those with the lowest ``_order``.
+
+    Counts by the bit length of ``_order`` show below which power of two each
+    share lies, so that only about twice the sample is ever sorted.
+    """
+    bits = F.length(F.bin("_order"))
+    counts: dict[str, dict[int, int]] = {}
+    for lang, length, count in known.groupBy("lang", bits).count().collect():  # at most 63 rows per language
+        counts.setdefault(lang, {})[length] = count
+    limits = []
+    for lang, share in shares({k: sum(v.values()) for k, v in counts.items()}, sample).items():
+        lengths = sorted(counts[lang])
+        reached = np.cumsum([counts[lang][n] for n in lengths])
+        limits.append((lang, share, lengths[int(np.searchsorted(reached, share))]))
+    limits = known.sparkSession.createDataFrame(limits, "lang string, share int, longest int")
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
+    return (known.join(F.broadcast(limits), "lang").filter(bits <= F.col("longest")).withColumn("number", number)
+            .filter("number <= share").select(known.columns))
+
+
 def fit(labelled: DataFrame, vocabulary: str, label_column: str = "lang", text_column: str = "text",
         order_column: str = "doc_id", sample: int = SAMPLE_DOCUMENTS, rounds: int = ROUNDS) -> LanguageModel:
-    """Fit piece probabilities on at most ``sample`` labelled texts, drawn by a hash of ``order_column``.
+    """Fit piece probabilities on at most ``sample`` labelled texts, drawn per language by a hash of ``order_column``.
 
+    Every labelled language is learnt, however rare; with more languages than
+    ``sample``, one text of each is drawn.
     ``vocabulary`` is the path of a sentencepiece model that every executor can
     open. Rows without label or text are ignored.
     """
     known = labelled.select(F.col(label_column).alias("lang"), F.col(text_column).alias("text"),
-                            F.xxhash64(order_column).alias("_order")).na.drop()
-    drawn = known.orderBy("_order").limit(sample).repartition(16, "_order")
+                            F.shiftrightunsigned(F.xxhash64(order_column), 1).alias("_order")).na.drop()
+    drawn = draw(known, sample).repartition(16, "_order")
 
     @F.pandas_udf("array<string>")
     def split_words(texts: pd.Series) -> pd.Series:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caresift.llm.language_id import fit, forward, found_pieces, char_matrix, pieces_of
+from caresift.llm.language_id import draw, fit, forward, found_pieces, char_matrix, pieces_of, shares
 from caresift.sources.tables import read_table
 
 
@@ -36,6 +36,25 @@ def test_held_out_accuracy(spark, medium, vocabulary):
     assert out.score.between(0, 1).all()
 
 
+def test_rare_languages_are_learnt(spark, vocabulary):
+    texts = {"en": "the house is on the hill", "de": "das Haus steht auf dem Berg", "fi": "talo on kukkulalla metsän takana"}
+    rows = [(i, "fi" if i in (298, 610) else "de" if i % 3 else "en") for i in range(1000)]
+    docs = spark.createDataFrame([(i, lang, texts[lang]) for i, lang in rows], "doc_id int, lang string, text string")
+    model = fit(docs, vocabulary, sample=20)
+    assert model.languages == ["de", "en", "fi"]
+    assert [r[0] for r in model.predict([texts["fi"], texts["de"]])] == ["fi", "de"]
+
+
+def test_drawing_keeps_each_share(spark):
+    assert shares({"a": 2, "b": 500, "c": 900}, 20) == {"a": 2, "b": 9, "c": 9}
+    assert shares({"a": 5, "b": 5, "c": 5}, 2) == {"a": 1, "b": 1, "c": 1}
+    rows = [("abc"[(i % 100 > 0) + (i % 3 > 0)], str(i), (i * 2654435761) % 2**32) for i in range(1500)]
+    drawn = draw(spark.createDataFrame(rows, "lang string, text string, _order bigint"), 60).collect()
+    want = {k: sorted(r[2] for r in rows if r[0] == k) for k in "abc"}
+    sizes = shares({k: len(v) for k, v in want.items()}, 60)
+    assert {k: sorted(r[2] for r in drawn if r[0] == k) for k in "abc"} == {k: v[:sizes[k]] for k, v in want.items()}
+
+
 def test_odd_texts_and_empty_training(spark, small, vocabulary):
     texts = spark.createDataFrame([(None,), ("",), ("123 !?",), ("——",), ("x" * 300_000,), ("日本",), ("The",)], "text string")
     model = fit(read_table(spark, small, "documents"), vocabulary, rounds=1)
