@@ -33,6 +33,7 @@ MAIN = ("article", "main")
 AROUND_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
                    "contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices "
                    "popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An element that a new one of the same list or table closes, and the elements that shield outer ones.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"})}
@@ -41,6 +42,23 @@ TOKENS = "array<struct<place:string,uses:bigint,chars:bigint,linked:bigint,text:
 TEMPLATE = "struct<articles:array<string>,dropped:array<string>>"
 
 
+def names_other(tag: str, attrs: list, outer: list[str]) -> bool:
+    """Whether an element's names say that it is something other than the article.
+
+    ``outer`` has the tags around it. Ids of headings, and inside an article
+    those of sections, are made from their text and say nothing. Inside an
+    article only a whole name counts, as "share-prices" may be its subject. The
+    article itself is known by its tag, whatever its names.
+    """
+    in_article = any(t in MAIN for t in outer)
+    if tag in ("body", "html") or tag in MAIN and "article" not in outer:
+        return False
+    named = {k: v.lower() for k, v in attrs if k in ("class", "id", "role") and v}
+    if tag in HEADINGS or in_article and (tag == "section" or "section" in named.get("class", "").split()):
+        named.pop("id", None)
+    return bool(AROUND_WORDS & set(re.split(r"\s+" if in_article else r"[^a-z]+", " ".join(named.values()))))
+
+
 class Page(HTMLParser):
     """A page's blocks of text, each with the place of the element that holds it."""
 
@@ -87,7 +105,7 @@ class Page(HTMLParser):
         words = set(re.split(r"[^a-z]+", " ".join(named).lower()))
         in_article = any(t in MAIN for t, _, _ in self.open)
         dropped = (outer[2] or tag in NO_TEXT or tag in AROUND or any(k == "hidden" for k, _ in attrs)
-                   or bool(words & AROUND_WORDS) and tag not in ("body", "html")
+                   or bool(words & AROUND_WORDS) and names_other(tag, attrs, [t for t, _, _ in self.open])
                    or not in_article and (tag == "header" or "header" in words and tag not in MAIN))
         place = "/".join([outer[1], ".".join([tag, *sorted(words - {""})])])
         self.open.append((tag, place, dropped))

@@ -37,6 +37,16 @@ def test_article_text_that_repeats_on_every_page_stays(spark):
     assert set(texts(spark, rows).values()) == {"Same Same text one two"}
 
 
+def test_names_made_from_the_subject_drop_nothing(spark):
+    page = """<main id="search"><article class="social news"><h1 id="cookies">Jam</h1><h2 id="related-work">Work</h2>
+<section id="share-prices"><p>Prices</p></section><div class="ad-hoc">Hoc</div><div class="section" id="menu">Dish</div>
+<div class="box ad">Buy</div><ul class="share"><li>Send</ul><div id="comments"><p>First!</p></div>
+<article class="comment">Second!</article></article></main>"""
+    bare = "<div><h2 id=search-results>Results</h2><p>Text</p></div><div class=related-posts>More</div>"
+    assert texts(spark, [(1, "https://a.example/", page), (2, "https://b.example/", bare)]) == {
+        1: "Jam Work Prices Hoc Dish", 2: "Results Text"}
+
+
 def test_odd_pages_and_empty_table(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "plain &eacute; text"), (4, "https://b.example", "<p>" * 3000 + "deep"),
             (5, "https://b.example", "<article><p>cut <!-- off"), (6, "https://b.example", "<article>" + "long " * 200_000)]
