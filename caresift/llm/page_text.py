@@ -37,8 +37,8 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An element that a new one of the same list or table closes, and the elements that shield outer ones.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"})}
-LEAST_PAGES = 3  # text counts as fixed only if so many pages repeat it
-TOKENS = "array<struct<place:string,uses:bigint,chars:bigint,linked:bigint,text:bigint>>"
+LEAST_PAGES = 3  # text counts as fixed only if so many pages repeat it that differ in other text
+TOKENS = "array<struct<content:bigint,place:string,uses:bigint,chars:bigint,linked:bigint,text:bigint>>"
 TEMPLATE = "struct<articles:array<string>,dropped:array<string>>"
 
 
@@ -134,9 +134,13 @@ def inside(place: str, outer: str) -> bool:
 
 
 def page_tokens(html: str) -> list[dict]:
-    """The page's elements by place: how often they occur, how much text they hold, and its checksum."""
+    """The page's elements by place: how often they occur, how much text they hold, and its checksum.
+
+    ``content`` is a checksum of the whole page's text, equal for copies of a page.
+    """
     page = Page(html)
-    found = {p: {"place": p, "uses": 0, "chars": 0, "linked": 0, "text": 0} for p in ["", *page.places]}
+    content = hash_text("\n".join(f"{place} {text}" for place, text, _ in page.blocks), 0)
+    found = {p: {"content": content, "place": p, "uses": 0, "chars": 0, "linked": 0, "text": 0} for p in ["", *page.places]}
     for place in ["", *page.places]:
         found[place]["uses"] += 1
     for place, text, linked in page.blocks:
@@ -203,8 +207,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host")
     rows = pages.select("page_id", "url", "html", host)
-    used = rows.select("host", F.xxhash64("page_id", "url").alias("page"), F.inline(tokens("html")))
-    vector = F.sum(F.xxhash64("page", "uses") % (1 << 40)).alias("vector")
+    # Copies of a page count once, or all their text would look like template.
+    used = rows.select("host", F.inline(tokens("html"))).distinct()
+    vector = F.sum(F.xxhash64("content", "uses") % (1 << 40)).alias("vector")
     places = used.groupBy("host", "place").agg(
         vector, F.count(F.lit(1)).alias("pages"), F.sum("uses").alias("uses"), F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"), ((F.min("text") == F.max("text")) & (F.count(F.lit(1)) >= LEAST_PAGES)).alias("fixed"))

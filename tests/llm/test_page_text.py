@@ -47,6 +47,11 @@ def test_names_made_from_the_subject_drop_nothing(spark):
         1: "Jam Work Prices Hoc Dish", 2: "Results Text"}
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    page = SITE.replace('<div class="c2">We value your visit.</div>', "") % "<div><h2>Title</h2><p>Same text</p></div>"
+    assert set(texts(spark, [(i, f"https://a.example/{i}", page) for i in range(5)]).values()) == {"Title Same text"}
+
+
 def test_odd_pages_and_empty_table(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "plain &eacute; text"), (4, "https://b.example", "<p>" * 3000 + "deep"),
             (5, "https://b.example", "<article><p>cut <!-- off"), (6, "https://b.example", "<article>" + "long " * 200_000)]
