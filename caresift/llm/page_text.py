@@ -4,8 +4,9 @@ The pages of one host are filled from few templates, whose markup recurs. A
 token is an element together with its place in the page. Tokens that occur
 equally often on every page of a host form an equivalence class. Spark groups
 them by a checksum of their occurrences, so that no task holds a host's pages.
-Classes found on most pages are the template; they nest by their places. Text
-lies in the template's slots. Slots that hold menus, notices, adverts and the
+Classes found on most pages are the host's frame. Smaller classes are templates of
+their own if they put a slot of changing text beside constant parts and don't lie
+in the slot of a larger template. Text lies in the templates' slots. Slots that hold menus, notices, adverts and the
 like are dropped, by their names or because their text is mostly links or never
 changes. What is left in the slot of the article is the page's text.
 """
@@ -38,6 +39,7 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"})}
 LEAST_PAGES = 3  # text counts as fixed only if so many pages repeat it that differ in other text
+LEAST_SHARE = 0.01  # of a host's pages; bounds the number of a host's classes
 TOKENS = "array<struct<content:bigint,place:string,uses:bigint,chars:bigint,linked:bigint,text:bigint>>"
 TEMPLATE = "struct<articles:array<string>,dropped:array<string>>"
 
@@ -156,21 +158,55 @@ def hash_text(text: str, before: int) -> int:
     return int.from_bytes(hashlib.blake2b(f"{before} {text}".encode("utf-8", "replace"), digest_size=7).digest())
 
 
+def around(place: str) -> list[str]:
+    """The place and all places around it, from the inside out."""
+    out = [place]
+    while place:
+        place = place.rpartition("/")[0]
+        out.append(place)
+    return out
+
+
+def constant_parts(classes: list) -> set[str]:
+    """Places that belong to a template beside its slots of changing text.
+
+    Larger classes come first. What lies in the slot of a valid class is its
+    content, so classes in there are no templates.
+    """
+    changing = {outer for c in classes for p in c["places"] if p["chars"] and not p["fixed"] and 2 * p["linked"] <= p["chars"]
+                for outer in around(p["place"])}
+    slots: set[str] = set()
+    parts: set[str] = set()
+    for one in sorted(classes, key=lambda c: (-c["pages"], min(p["place"].count("/") for p in c["places"]))):
+        places = [p["place"] for p in one["places"]]
+        places = [p for p in places if slots.isdisjoint(around(p))]
+        outer = {o for p in places if p in changing for o in around(p)[1:]}
+        inner = {p for p in places if p in changing and p not in outer}
+        beside = {p for p in places if p not in changing and inner.isdisjoint(around(p))}
+        if inner and beside:
+            slots |= inner
+            parts |= beside
+    return parts
+
+
 def deduce(classes: list) -> dict:
-    """A host's template from its classes of places: where articles lie and which other slots to drop.
+    """A host's templates from its classes of places: where articles lie and which other slots to drop.
 
-    Outer classes come first. A place inside an article belongs to it and is
+    Outer places come first. A place inside an article belongs to it and is
     never dropped, even if its text repeats.
     """
     articles: list[str] = []
     dropped = []
-    for place in sorted((p for c in classes for p in c["places"]), key=lambda p: p["place"].count("/")):
+    parts = constant_parts(classes)
+    for place, common in sorted(((p, c["common"]) for c in classes for p in c["places"]), key=lambda p: p[0]["place"].count("/")):
         if any(inside(place["place"], a) for a in articles):
             continue
         if place["place"].rpartition("/")[2].split(".")[0] in MAIN:
-            articles.append(place["place"])
+            if common:
+                articles.append(place["place"])
         elif place["chars"] and (2 * place["linked"] > place["chars"] or place["fixed"]):
-            dropped.append(place["place"])
+            if common or not parts.isdisjoint(around(place["place"])):
+                dropped.append(place["place"])
     return {"articles": articles, "dropped": dropped}
 
 
@@ -210,14 +246,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # Copies of a page count once, or all their text would look like template.
     used = rows.select("host", F.inline(tokens("html"))).distinct()
     vector = F.sum(F.xxhash64("content", "uses") % (1 << 40)).alias("vector")
-    places = used.groupBy("host", "place").agg(
+    places = stored(used.groupBy("host", "place").agg(  # read twice, while the pages are parsed once
         vector, F.count(F.lit(1)).alias("pages"), F.sum("uses").alias("uses"), F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked"), ((F.min("text") == F.max("text")) & (F.count(F.lit(1)) >= LEAST_PAGES)).alias("fixed"))
-    # A place on most pages of its host is template; so their number stays near that of one page's places.
+        F.sum("linked").alias("linked"), ((F.min("text") == F.max("text")) & (F.count(F.lit(1)) >= LEAST_PAGES)).alias("fixed")))
+    # Only places on a fair share of their host's pages can be template; that bounds their number by host.
     sizes = places.filter("place = ''").select("host", F.col("pages").alias("host_pages"))
-    classes = (places.join(sizes, "host").filter("2 * pages > host_pages").groupBy("host", "vector", "pages", "uses")
+    common = F.expr("2 * pages > host_pages").alias("common")
+    frequent = common | (F.col("pages") >= F.greatest(F.lit(LEAST_PAGES), LEAST_SHARE * F.col("host_pages")))
+    classes = (places.join(sizes, "host").filter(frequent).groupBy("host", "vector", "pages", "uses", common)
                .agg(F.collect_list(F.struct("place", "chars", "linked", "fixed")).alias("places")))
-    templates = stored(classes.groupBy("host").agg(F.collect_list(F.struct("pages", "uses", "places")).alias("classes"))
+    templates = stored(classes.groupBy("host").agg(F.collect_list(F.struct("pages", "common", "places")).alias("classes"))
                        .select("host", template("classes").alias("template")))
     # Read back from storage, the templates have a known size: Spark broadcasts them if they are
     # small, and else exchanges both sides and splits a host with very many pages.

@@ -52,6 +52,16 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert set(texts(spark, [(i, f"https://a.example/{i}", page) for i in range(5)]).values()) == {"Title Same text"}
 
 
+def test_three_templates_on_one_host(spark):
+    def page(i):
+        kind = "xyz"[i % 3]
+        note = "<blockquote class=q><p>Well said</p></blockquote>" if i in (0, 3, 6) else ""
+        return (f'<body><div class="wrap {kind}"><div class="m{kind}"><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div>'
+                f'<div class="t{kind}"><h2>Title {i}</h2>{note}<p>Text {i}</div><div class="f{kind}"><p>Made by {kind}</div></div>')
+    found = texts(spark, [(i, f"https://a.example/{i}", page(i)) for i in range(15)])
+    assert found == {i: f"Title {i} {'Well said ' if i in (0, 3, 6) else ''}Text {i}" for i in range(15)}
+
+
 def test_odd_pages_and_empty_table(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "plain &eacute; text"), (4, "https://b.example", "<p>" * 3000 + "deep"),
             (5, "https://b.example", "<article><p>cut <!-- off"), (6, "https://b.example", "<article>" + "long " * 200_000)]
