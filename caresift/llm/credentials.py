@@ -28,6 +28,7 @@ SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A
 IDENTIFIER = r"""(?i:client_?id|account_?(?:id|name)|user_?name|access_?key_?id|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+"""
 ENDPOINT = r"""(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s"'<>]{4,}+|(?i:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"""
 ORDER = {"assign": 0, "access": 1, "hex": 2, "linked_id": 3, "linked_secret": 4}
+SECRETS = ["linked_secret", "assign", "hex"]
 SPAN = "array<struct<start:bigint,kind_no:int,end:bigint,kind:string>>"
 
 
@@ -52,12 +53,14 @@ def _matches(text: Column, kind: str, pattern: str, group: int = 0, shortest: in
 
 
 def _apart(parts: Column) -> Column:
-    """The parts, in order, without random strings that are the value of an identifier."""
-    start = F.struct(F.lit(0).cast("bigint").alias("identified"), F.array().cast(SPAN).alias("kept"))
+    """The parts, in order, without random strings that are the value of an identifier, and identifiers inside a given secret."""
+    start = F.struct(*(F.lit(0).cast("bigint").alias(k) for k in ("identified", "given")), F.array().cast(SPAN).alias("kept"))
 
     def step(acc: Column, part: Column) -> Column:
-        value = (part["kind"] == "linked_secret") & (part["start"] < acc["identified"])
-        return F.struct(F.when(part["kind"] == "linked_id", part["end"]).otherwise(acc["identified"]).alias("identified"),
+        last = lambda k, kinds: F.when(part["kind"].isin(kinds), part["end"]).otherwise(acc[k]).alias(k)
+        value = (part["kind"].isin("linked_secret", "hex") & (part["start"] < acc["identified"])
+                 | (part["kind"] == "linked_id") & (part["end"] <= acc["given"]))
+        return F.struct(last("identified", ["linked_id", "access"]), last("given", ["assign"]),
                         F.when(value, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(part))).alias("kept"))
 
     return F.aggregate(parts, start, step, lambda acc: acc["kept"])
@@ -74,7 +77,7 @@ def _near(parts: Column, forward: bool, scope: int) -> Column:
         linked = (((part["kind"] == "linked_secret") & (close("identifier") | close("endpoint")))
                   | ((part["kind"] == "linked_id") & close("secret")))
         seen = lambda k, kinds: F.when(part["kind"].isin(kinds), edge).otherwise(acc[k]).alias(k)
-        return F.struct(seen("secret", ["linked_secret"]), seen("identifier", ["linked_id", "access"]),
+        return F.struct(seen("secret", SECRETS), seen("identifier", ["linked_id", "access"]),
                         seen("endpoint", ["endpoint"]),
                         F.when(linked, F.concat(acc["found"], F.array(part))).otherwise(acc["found"]).alias("found"))
 
@@ -95,14 +98,15 @@ def with_credentials(docs: DataFrame, name: str = "credentials", text_column: st
     work = f"_{name}_"
     text = F.coalesce(F.col(text_column), F.lit(""))
     strong = docs.withColumn(f"{work}strong", F.array_sort(F.concat(*(_matches(text, *rule) for rule in STRONG))))
-    # Most texts hold no bare random string; the other parts matter only beside one.
+    # Most texts hold no secret; the other parts matter only beside one.
     weak = strong.withColumn(f"{work}secret", F.when(text.rlike("[A-Za-z0-9+/_-]{32}"),
                                                      _matches(text, "linked_secret", SECRET)))
     outside = F.filter(F.col(f"{work}secret"), lambda s: ~F.exists(
         F.col(f"{work}strong"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     weak = weak.withColumn(f"{work}secret", outside)
-    parts = F.when(F.size(f"{work}secret") > 0, _apart(F.array_sort(F.concat(
-        F.col(f"{work}secret"), F.filter(F.col(f"{work}strong"), lambda s: s["kind"] == "access"),
+    given = F.exists(f"{work}strong", lambda s: s["kind"].isin(SECRETS))
+    parts = F.when(given | (F.size(f"{work}secret") > 0), _apart(F.array_sort(F.concat(
+        F.coalesce(F.col(f"{work}secret"), F.array().cast(SPAN)), F.col(f"{work}strong"),
         _matches(text, "linked_id", IDENTIFIER), _matches(text, "endpoint", ENDPOINT)))))
     linked = weak.withColumn(f"{work}parts", parts)
     near = F.array_union(_near(F.col(f"{work}parts"), True, scope), _near(F.col(f"{work}parts"), False, scope))
