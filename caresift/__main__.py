@@ -17,10 +17,12 @@ import inspect
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from caresift.plans import approx, clusters, enrollments, handoff, ingest, jobs, operator_jobs, reports, rescreening
+from caresift.plans import (
+    approx, clusters, enrollments, handoff, history, ingest, jobs, operator_jobs, reports, rescreening, suggestions,
+)
 from caresift.sources.sinks import write_csv_by
 
-MODULES = (jobs, operator_jobs, reports, rescreening, approx, clusters, enrollments, ingest, handoff)
+MODULES = (jobs, operator_jobs, reports, rescreening, suggestions, history, approx, clusters, enrollments, ingest, handoff)
 
 
 def available_jobs() -> dict:

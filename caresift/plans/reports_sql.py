@@ -162,7 +162,7 @@ WHERE d.mrn IS NOT NULL
 GROUP BY d.clinic_id, d.mrn
 """
 
-_CODE_HOLDERS_CTE = """
+CODE_HOLDERS_CTE = """
 WITH long_pairs AS (
   SELECT DISTINCT d.clinic_id, d.mrn, t.piece AS code
   FROM diagnosis_rows d, unnest(string_split(replace(d.code, ' ', ''), ',')) AS t(piece)
@@ -182,14 +182,14 @@ holders AS (
 """
 
 CODES_OFF_LIST_SQL = f"""WITH h AS (
-{_CODE_HOLDERS_CTE} SELECT * FROM holders)
+{CODE_HOLDERS_CTE} SELECT * FROM holders)
 SELECT clinic_id, code, holders FROM h
 WHERE code NOT IN (SELECT code FROM code_lists WHERE program = 'CCM')
   AND NOT EXISTS (SELECT 1 FROM code_lists l WHERE l.program = 'RPM' AND l.clinic_id = h.clinic_id AND l.code = h.code)
 """
 
 TOP_CODES_BY_CLINIC_SQL = f"""WITH h AS (
-{_CODE_HOLDERS_CTE} SELECT * FROM holders),
+{CODE_HOLDERS_CTE} SELECT * FROM holders),
 ranked AS (SELECT clinic_id, code, holders,
   row_number() OVER (PARTITION BY clinic_id ORDER BY holders DESC, code) AS code_rank FROM h)
 SELECT clinic_id, CAST(code_rank AS INTEGER) AS code_rank, code, holders FROM ranked WHERE code_rank <= 10

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("roster_rows", "diagnosis_rows", "exclusion_list", "extract_lines", "clinics", "header_aliases",
+TABLES = ("roster_rows", "diagnosis_rows", "exclusion_list", "extract_lines", "incoming_lines", "clinics", "header_aliases",
           "code_lists", "device_map", "provider_directory", "exclusion_list_before", "code_lists_before", "device_map_before",
           "customer", "orders", "nation", "supplier")
 

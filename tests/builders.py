@@ -45,3 +45,10 @@ def lookups(spark: SparkSession, profile: str, *, exclusions=(), diagnoses=(), c
         providers=spark.createDataFrame([(i + 1, clinic_id, n, e, s) for i, (n, e, s) in enumerate(providers)],
                                         "entry_no bigint, clinic_id string, name string, email string, signature string"),
     )
+
+
+def written(folder, **tables: DataFrame) -> str:
+    """Write tables as Parquet files of a job's input folder."""
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
