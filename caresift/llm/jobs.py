@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresift.llm import (
-    chat_format, credentials, decontamination, language_id, near_duplicates, packing, page_text, token_counts, top_k_search,
-    toxicity,
+    chat_format, credentials, decontamination, language_id, near_duplicates, packing, page_text, similar_fingerprints,
+    token_counts, top_k_search, toxicity,
 )
 from caresift.sources.tables import read_table
 
@@ -83,6 +83,11 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), width=4, percent=80)
 
 
+def group_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of documents with similar ones."""
+    return similar_fingerprints.fingerprint_groups(read_table(spark, folder, "documents"), width=3, most=3)
+
+
 def count_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
     docs = read_table(spark, folder, "documents")
