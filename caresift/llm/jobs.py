@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresift.llm import (
-    chat_format, credentials, decontamination, language_id, near_duplicates, packing, page_text, similar_fingerprints,
-    token_counts, top_k_search, toxicity,
+    chat_format, credentials, decontamination, hard_negatives, language_id, near_duplicates, packing, page_text,
+    similar_fingerprints, token_counts, top_k_search, toxicity,
 )
 from caresift.sources.tables import read_table
 
@@ -70,11 +70,21 @@ def identify_languages(spark: SparkSession, folder: str, tokenizers: str | None
         "doc_id", "held_out", F.col("p.language").alias("lang_pred"), F.col("p.score").alias("score"))
 
 
+def _in_256ths(vector: str) -> Column:
+    """Components as whole numbers of 256ths; null where one is not finite."""
+    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x))
+    return F.transform(vector, lambda x: finite(x.cast("double")))
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, its five best positives and the five hardest negatives of each."""
+    vectors = embeddings.select("vec_id", "label", _in_256ths("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by inner product of components in 256ths, of every fiftieth embedding."""
-    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x))
-    vectors = read_table(spark, folder, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: finite(x.cast("double"))).alias("vector"))
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", _in_256ths("embedding").alias("vector"))
     return top_k_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
 
 
