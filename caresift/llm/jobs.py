@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caresift.llm import (
     chat_format, credentials, decontamination, hard_negatives, language_id, near_duplicates, packing, page_text,
-    similar_fingerprints, token_counts, top_k_search, toxicity,
+    similar_fingerprints, token_alignment, token_counts, top_k_search, toxicity,
 )
 from caresift.sources.tables import read_table
 
@@ -107,6 +107,15 @@ def count_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its pairs of tokens are in all documents."""
+    rows = token_alignment.align_tokens(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers),
+                                        _tokenizer("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_agreement(rows.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def formatted_conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back from the result, to compare it with its source."""
     formatted = chat_format.format_conversations(turns)
