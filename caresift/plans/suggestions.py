@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caresift.columns import WIDE_CODE_COLUMNS
+from caresift.functions.codes import wide_code_set
+from caresift.operators.codes import ccm_lookup, explode_long_codes
 from caresift.operators.contacts import full_name
 from caresift.operators.similar_names import nearest_entries
 from caresift.plans.profiles import PAYER_ONLY, WIDE_CODES
 from caresift.plans.reports import code_holders
 from caresift.plans.screening import with_clinic
+from caresift.session import stored
 from caresift.sources.extract_lines import staged_rows
 from caresift.sources.tables import read_table
 
@@ -60,3 +65,30 @@ def match_code_families(spark: SparkSession, folder: str) -> DataFrame:
     return (used.join(entries, covers).groupBy("clinic_id", "program", "code", "holders")
             .agg(F.max(F.struct(F.length("_entry"), "_entry"))["_entry"].alias("family"))
             .filter(F.col("family") != F.col("code")).select("clinic_id", "program", "code", "family", "holders"))
+
+
+def common_code_sets(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Sets of two or more diagnosis codes that at least ``min_share`` of all code holders have in full.
+
+    Holders are the patients with long-form diagnoses and the rows of clinics
+    that chart codes on the roster. ``ccm_codes`` tells how much of a set the
+    chronic-care list knows: sets it knows in part suggest additions. Spark's
+    FP-growth finds the sets; it deals the search over tasks by code.
+    """
+    patients = (explode_long_codes(read_table(spark, folder, "diagnosis_rows")).filter("code IS NOT NULL")
+                .groupBy("clinic_id", "mrn").agg(F.collect_set("code").alias("items")).select("items"))
+    wide = read_table(spark, folder, "clinics").filter("code_layout = 'wide'")
+    rows = (read_table(spark, folder, "roster_rows").join(wide, "clinic_id", "left_semi")
+            .select(wide_code_set(*[F.col(c) for c in WIDE_CODE_COLUMNS]).alias("items")).filter(F.size("items") > 0))
+    holders = stored(patients.unionByName(rows))
+    total = holders.count()
+    # A little less support than asked for, so that rounding loses no set; the exact share decides.
+    sets = stored(FPGrowth(itemsCol="items", minSupport=min_share * (1 - 1e-9)).fit(holders).freqItemsets
+                  .filter(F.size("items") > 1)
+                  .select(F.array_sort("items").alias("codes"), F.col("freq").alias("holders"))) if total else spark.createDataFrame(
+                      [], "codes array<string>, holders bigint")
+    share = F.col("holders") / F.lit(total)
+    codes = read_table(spark, folder, "code_lists")
+    return (sets.filter(share >= min_share).withColumn("code", F.explode("codes")).join(ccm_lookup(codes), "code", "left")
+            .groupBy("codes", "holders").agg(F.count("_is_ccm").cast("int").alias("ccm_codes"))
+            .select("codes", "holders", share.alias("share"), "ccm_codes"))
