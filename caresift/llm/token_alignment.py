@@ -49,7 +49,7 @@ class ByteTokens:
 
 
 class PieceTokens:
-    """A sentencepiece vocabulary: ids of a text, and the bytes of each id. A text gets a space in front."""
+    """A sentencepiece vocabulary and the bytes of each id. It puts a space in front of a text."""
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -58,21 +58,21 @@ class PieceTokens:
                       for i, p in enumerate(pieces)]
         self.lengths = np.array([len(b) for b in self.bytes])
 
-    def ids(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
-
 
-byte_tokens, piece_tokens = lru_cache(maxsize=1)(ByteTokens), lru_cache(maxsize=1)(PieceTokens)
+@lru_cache(maxsize=1)
+def vocabularies(bytes_path: str, pieces_path: str) -> tuple[ByteTokens, PieceTokens]:
+    return ByteTokens(bytes_path), PieceTokens(pieces_path)
 
 
 def gallop(short: list[int], long: list[int]) -> list[int]:
     """For each number of a rising list, the place of the first one in the other list that is not smaller."""
     places, at, last = [], 0, len(long) - 1
     for end in short:
-        step = 1
-        while at + step <= last and long[at + step] < end:
-            at, step = at + step, 2 * step
-        at = bisect_left(long, end, at, min(at + step, last) + 1)
+        if long[at] < end:
+            step = 1
+            while at + step < last and long[at + step] < end:
+                at, step = at + step, 2 * step
+            at = at + 1 if step == 1 else bisect_left(long, end, at + 1, min(at + step, last) + 1)
         places.append(at)
     return places
 
@@ -94,27 +94,35 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return a, b, np.flatnonzero(common), places[common]
 
 
-def aligned(text: str, bytes_path: str, pieces_path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """Both id lists and their ``overlaps``; None if the text is empty or a tokenizer changes its bytes."""
-    if not text:
-        return None
-    left, right, raw = byte_tokens(bytes_path), piece_tokens(pieces_path), b" " + encoded(text)
-    a, b = left.ids(" " + text), right.ids(text)
-    if b"".join([left.bytes[i] for i in a]) != raw or b"".join([right.bytes[i] for i in b]) != raw:
+def aligned(text: str, a: list[int], b: list[int], left: ByteTokens, right: PieceTokens) -> tuple | None:
+    """Both id lists as arrays and their ``overlaps``; None if the text is empty or a tokenizer changes its bytes."""
+    raw = b" " + encoded(text)
+    if not text or b"".join([left.bytes[i] for i in a]) != raw or b"".join([right.bytes[i] for i in b]) != raw:
         return None
     a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
     return a, b, *overlaps(np.cumsum(left.lengths[a]), np.cumsum(right.lengths[b]))
 
 
-def group_text(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
-    """The groups as ``a1,a2|b1;a3|b2,b3``."""
-    # Each id is followed by a comma, or by what closes its part of the group.
-    parts_a, parts_b = np.char.add(a.astype("U"), ","), np.char.add(b.astype("U"), ",")
-    words_a, words_b, out, i, j = parts_a.tolist(), parts_b.tolist(), [], 0, 0
-    for x, y in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-        out.append("".join(words_a[i:x])[:-1] + "|" + "".join(words_b[j:y])[:-1])
-        i, j = x, y
-    return ";".join(out)
+@lru_cache(maxsize=1)
+def id_digits(size: int) -> np.ndarray:
+    """The decimal digits of every id below ``size`` as characters, one row each, with zero bytes around them."""
+    width = len(str(size)) + 1
+    return np.frombuffer(b"".join([str(i).encode().ljust(width, b"\0") for i in range(size)]), dtype=np.uint8).reshape(size, width)
+
+
+def group_text(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, size: int) -> str:
+    """The groups as ``a1,a2|b1;a3|b2,b3``; all ids are below ``size``."""
+    marks_a, marks_b = np.full(len(a), ord(","), np.uint8), np.full(len(b), ord(","), np.uint8)
+    marks_a[last_a], marks_b[last_b] = ord("|"), ord(";")
+    group_a = np.cumsum(marks_a == ord("|")) - (marks_a == ord("|"))
+    group_b = np.cumsum(marks_b == ord(";")) - (marks_b == ord(";"))
+    place_a = np.arange(len(a)) + np.concatenate(([0], last_b + 1))[group_a]  # behind the earlier groups' b tokens
+    place_b = np.arange(len(b)) + last_a[group_b] + 1
+    ids, marks = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
+    ids[place_a], ids[place_b], marks[place_a], marks[place_b] = a, b, marks_a, marks_b
+    chars = id_digits(size)[ids]
+    chars[:, -1] = marks
+    return chars[chars != 0][:-1].tobytes().decode()
 
 
 def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str, id_column: str = "doc_id",
@@ -132,19 +140,22 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str, id_column:
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
     nothing = (0, 0, 0, 0, "", [], [])
 
-    def row(text: str) -> tuple:
-        found = aligned(text, bytes_path, pieces_path)
+    def row(text: str, b_ids: list[int]) -> tuple:
+        left, right = vocabularies(bytes_path, pieces_path)
+        found = aligned(text, left.ids(" " + text), b_ids, left, right)
         if found is None:
             return nothing
         a, b, at_a, at_b, last_a, last_b = found
         pairs, times = np.unique(a[at_a] * PAIR_BASE + b[at_b], return_counts=True)
-        return len(a), len(b), len(last_a), len(at_a), group_text(a, b, last_a, last_b), pairs, times
+        return len(a), len(b), len(last_a), len(at_a), group_text(
+            a, b, last_a, last_b, max(len(left.bytes), len(right.bytes))), pairs, times
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, texts = batch["doc_id"], batch["text"].fillna("").tolist()
             for start, end in text_slices(texts, SLICE_CHARS):
-                rows = pd.DataFrame([row(t) for t in texts[start:end]], columns=names[1:])
+                pieces = vocabularies(bytes_path, pieces_path)[1].model.encode(texts[start:end], num_threads=1)
+                rows = pd.DataFrame([row(t, b) for t, b in zip(texts[start:end], pieces)], columns=names[1:])
                 rows.insert(0, "doc_id", ids.iloc[start:end].to_numpy())
                 yield rows
 
