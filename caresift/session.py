@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# The tables that ``stored`` has written since each running ``stored_alone`` began.
+_steps: list[list[str]] = []
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder beside the checkpoints and read it back.
 
@@ -85,4 +90,26 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    for paths in _steps:
+        paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns and delete the tables that ``stored`` wrote on the way there.
+
+    Nothing else may read those tables. Meant for one thread at a time.
+    """
+    paths: list[str] = []
+    _steps.append(paths)
+    try:
+        result = stored(build())
+    finally:
+        _steps.pop()
+    spark = result.sparkSession
+    for path in paths[:-1]:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    for outer in _steps:
+        outer[:] = [p for p in outer if p not in paths[:-1]]
+    return result
