@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresift.llm import credentials, decontamination, near_duplicates, packing, toxicity
-from caresift.session import stored
+from caresift.session import stored, stored_alone
 from caresift.sources.tables import read_table
 
 
@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of repeated rows."""
-    dropped = near_duplicates.near_duplicate_groups(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(stored(dropped), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    dropped = stored_alone(lambda: near_duplicates.near_duplicate_groups(docs).filter("NOT kept").select("doc_id").distinct())
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each result is stored before the next stage reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
     return docs
