@@ -18,12 +18,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from caresift.plans import (
-    approx, clusters, enrollments, handoff, header_mapping, history, ingest, jobs, operator_jobs, reports, rescreening,
-    suggestions,
+    approx, clusters, enrollments, handoff, header_mapping, history, incoming, ingest, jobs, operator_jobs, reports,
+    rescreening, suggestions,
 )
 from caresift.sources.sinks import write_csv_by
 
-MODULES = (jobs, operator_jobs, reports, rescreening, suggestions, header_mapping, history, approx, clusters, enrollments, ingest, handoff)
+MODULES = (jobs, operator_jobs, reports, rescreening, suggestions, header_mapping, history, approx, clusters, enrollments, incoming, ingest, handoff)
 
 
 def available_jobs() -> dict:
