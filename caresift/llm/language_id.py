@@ -9,13 +9,13 @@ labelled texts: executors add up how often each piece is expected to be used.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ LONGEST_PIECE = 8
 WORD_CHARS = 24  # longer words are cut here, which bounds the forward pass
 WORDS_AT_ONCE = 32_768
 UNDETERMINED = "und"
-HAS_LETTER = re.compile(r"[^\W\d_]").search
+HAS_LETTER = regex.compile(r"\p{L}").search
 _BASE = np.uint64(0x100000001B3)
 
 

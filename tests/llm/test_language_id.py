@@ -56,7 +56,7 @@ def test_drawing_keeps_each_share(spark):
 
 
 def test_odd_texts_and_empty_training(spark, small, vocabulary):
-    texts = spark.createDataFrame([(None,), ("",), ("123 !?",), ("——",), ("x" * 300_000,), ("日本",), ("The",)], "text string")
+    texts = spark.createDataFrame([(None,), ("",), ("123 !?",), ("—— ½ ² ①",), ("x" * 300_000,), ("日本",), ("The",)], "text string")
     model = fit(read_table(spark, small, "documents"), vocabulary, rounds=1)
     out = [tuple(r[0]) for r in texts.select(model.classify(F.col("text"))).collect()]
     assert out[:4] == [("und", 0.0)] * 4 and all(r[0] != "und" for r in out[4:])
