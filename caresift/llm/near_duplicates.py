@@ -7,11 +7,15 @@
 2. Texts with equal sets form one class, and only its lowest id goes on. A
    text copied any number of times so costs one row per copy.
 3. Bands of slots put classes into buckets. Each member is compared with the
-   bucket's most central one first, and only buckets that this leaves in
-   several groups compare more members, sixteen times as many each round,
-   until every pair is compared or already grouped. A bucket of near copies of
-   one text costs one comparison per member, and no bucket is capped.
-4. A comparison intersects the shingle sets of the two full texts.
+   bucket's most central one. A bucket of near copies of one text costs one
+   comparison per member, and no bucket is capped.
+4. Buckets that this leaves in several groups may hide links between other
+   members. Similar texts must share one of their rarest shingles, so these
+   members meet again under each of those. In a large group of near copies the
+   common shingles are frequent, and only members that share a difference meet.
+   Where many do, sixteen members are compared with the rest first, and then
+   sixteen times as many each round, until all are compared or grouped.
+5. A comparison intersects the shingle sets of the two full texts.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caresift.llm.batches import text_slices
@@ -95,9 +99,31 @@ def shingle_array(text: Column, width: int) -> Column:
     return shingles(text)
 
 
-def _rank(node: str) -> Column:
+def _rank(column: str) -> Column:
     """A fixed random order of the classes, in [0, 1)."""
-    return (F.xxhash64(node, F.lit(11)).bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40))
+    return (F.xxhash64(column, F.lit(11)).bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40))
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, class, largest): each set's rarest shingles, one of which any similar set must share.
+
+    ``sets`` has a ``class`` and its shingles ``s``. With all sets in one order,
+    the rarest shingle first, the first one that two sets share bounds their
+    overlap: all common ones lie behind it. ``largest`` is the size of the
+    largest set that can still be similar if that shingle is the first common
+    one. Shingles that occur once are counted but not returned.
+    """
+    shingles = sets.select("class", F.size("s").alias("size"), F.explode("s").alias("bucket"))
+    common = shingles.groupBy("bucket").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    whole = Window.partitionBy("class")
+    behind = F.count(F.lit(1)).over(whole) - F.row_number().over(whole.orderBy("uses", "bucket")) + 1
+    largest = F.expr(f"({100 + percent} * behind) div {percent} - size")
+    placed = stored(shingles.join(common, "bucket").withColumn("behind", behind)
+                    .filter(100 * F.col("behind") >= percent * F.col("size"))
+                    .select("bucket", "class", "size", largest.alias("largest")))
+    # Of two similar sets the smaller one must allow for a set of at least its own size.
+    smallest = (placed.filter("largest >= size").groupBy("bucket").agg(F.min("size").alias("smallest")))
+    return placed.join(smallest, "bucket").filter("largest >= smallest").select("bucket", "class", "largest")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -112,64 +138,80 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     is kept, with a null component_id. Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    signed = stored(rows.select("doc_id", signature("text", width).alias("s")).select("doc_id", "s.*"))
+    version = F.xxhash64("text").alias("version")  # tells the texts of a repeated id apart
+    signed = stored(rows.select("doc_id", version, signature("text", width).alias("s")).select("doc_id", "version", "s.*"))
 
     with_id = signed.filter(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
-    classes = stored(with_id.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("rows"),
-                                                   F.first("shingles").alias("size"), F.first("bands").alias("bands")))
-    members = classes.select("node", "size", F.explode("bands").alias("bucket"))
+    classes = stored(with_id.groupBy("digest").agg(F.min(F.struct("doc_id", "version")).alias("first"),
+                                                   F.count(F.lit(1)).alias("rows"),
+                                                   F.first("shingles").alias("size"), F.first("bands").alias("bands"))
+                     .select("digest", "rows", "size", "bands", F.col("first.doc_id").alias("node"), "first.version",
+                             F.monotonically_increasing_id().alias("class")))
+    members = classes.select("class", "node", "size", F.explode("bands").alias("bucket"))
     # Copies link to their class; only classes that have some need the join.
     copied = classes.filter("rows > 1").select("digest", "node")
     links = stored(with_id.select("doc_id", "digest").join(copied, "digest")
                    .select(F.col("doc_id").alias("a"), F.col("node").alias("b")).filter("a <> b"))
 
+    sizes = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
+    crowded = stored(members.join(sizes, "bucket"))
+    compared = classes.join(crowded.select("class").distinct(), "class", "left_semi")
+    sets = stored(rows.select("doc_id", version, "text")
+                  .join(compared.select("class", "version", F.col("node").alias("doc_id")), ["doc_id", "version"])
+                  .dropDuplicates(["class"]).select("class", "doc_id", shingle_array(F.col("text"), width).alias("s")))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(rows.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                      .select("doc_id", shingle_array(F.col("text"), width).alias("s")))
-        held = 8 * (sets.agg(F.sum(F.size("s"))).first()[0] or 0)
+        """The ids of those pairs of classes whose sets are similar."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        needed = stored(sets.join(ends, "class", "left_semi"))
+        held = 8 * (needed.agg(F.sum(F.size("s"))).first()[0] or 0)
         # Few sets, which many pairs may share, go to every executor; more are shuffled to their pairs.
-        sent = F.broadcast(sets) if held <= BROADCAST_BYTES else sets
-        left = sent.select(F.col("doc_id").alias("a"), F.col("s").alias("set_a"))
-        right = sent.select(F.col("doc_id").alias("b"), F.col("s").alias("set_b"))
+        sent = F.broadcast(needed) if held <= BROADCAST_BYTES else needed
+        left = sent.select(F.col("class").alias("a"), F.col("doc_id").alias("id_a"), F.col("s").alias("set_a"))
+        right = sent.select(F.col("class").alias("b"), F.col("doc_id").alias("id_b"), F.col("s").alias("set_b"))
         both = F.size("set_a") + F.size("set_b")
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return stored(pairs.join(left, "a").join(right, "b")
-                      .filter(100 * common >= percent * (both - common)).select("a", "b"))
+        return stored(pairs.join(left, "a").join(right, "b").filter(100 * common >= percent * (both - common))
+                      .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
     def candidates(joined: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes alone do not rule the similarity out."""
-        return (joined.filter((F.col("node") != F.col("other"))
+        return (joined.filter((F.col("class") != F.col("other"))
                               & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
-                .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+                .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct())
+
+    def still_split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+        """Members of buckets that hold several groups, with their ``component``."""
+        grouped = stored(buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        split = (grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                 .filter("lo <> hi").select("bucket"))
+        return stored(grouped.join(split, "bucket"))
 
-    sizes = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
-    crowded = stored(members.join(sizes, "bucket"))
     # The text that others were copied from shares most buckets with most of them.
-    company = stored(crowded.groupBy("node").agg(F.sum("members").alias("company")))
-    center = F.max(F.struct("company", "node", "size"))
-    centers = stored(crowded.join(company, "node").groupBy("bucket").agg(center.alias("c"))
-                     .select("bucket", F.col("c.node").alias("other"), F.col("c.size").alias("other_size")))
-    shared = crowded.join(centers, "bucket")
-    tested = stored(candidates(shared))
+    company = stored(crowded.groupBy("class").agg(F.sum("members").alias("company")))
+    center = F.max(F.struct("company", "class", "size"))
+    centers = stored(crowded.join(company, "class").groupBy("bucket").agg(center.alias("c"))
+                     .select("bucket", F.col("c.class").alias("other"), F.col("c.size").alias("other_size")))
+    tested = stored(candidates(crowded.join(centers, "bucket")))
     links = links.unionByName(confirmed(tested))
     groups = connected_components(links)
 
-    larger = crowded.filter("members > 2").select("bucket", "members", "node", "size", _rank("node").alias("r"))
+    unsettled = still_split(crowded.filter("members > 2"), groups).select("class", "node", "size").distinct()
+    rare = stored(rare_shingles(sets.join(unsettled, "class", "left_semi"), percent))
+    sizes = rare.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    larger = rare.join(sizes, "bucket").join(unsettled, "class").withColumn("r", _rank("class"))
     reach, before = FIRST_MEMBERS, 0
     while True:
-        grouped = stored(larger.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        split = (grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                 .filter("lo <> hi").select("bucket"))
-        grouped = stored(grouped.filter(F.col("members") > before).join(split, "bucket"))
+        grouped = still_split(larger.filter(F.col("members") > before), groups)
         if grouped.isEmpty():
             break
         place = F.col("r") * F.col("members")
         hubs = grouped.filter((place < reach) & (place >= before)).select(
-            "bucket", F.col("node").alias("other"), F.col("size").alias("other_size"),
-            F.col("component").alias("other_component"))
-        pairs = stored(candidates(grouped.join(hubs, "bucket").filter("component <> other_component"))
-                       .join(tested, ["a", "b"], "left_anti"))
+            "bucket", F.col("class").alias("other"), F.col("size").alias("other_size"),
+            F.col("largest").alias("other_largest"), F.col("component").alias("other_component"))
+        met = grouped.join(hubs, "bucket").filter(
+            "component <> other_component AND other_size <= largest AND size <= other_largest")
+        pairs = stored(candidates(met).join(tested, ["a", "b"], "left_anti"))
         tested, links = tested.unionByName(pairs), links.unionByName(confirmed(pairs))
         groups = connected_components(links)
         larger, before, reach = grouped.drop("component"), reach, reach * FIRST_MEMBERS

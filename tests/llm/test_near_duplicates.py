@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from caresift.llm.near_duplicates import near_duplicate_groups, super_minhash
+from caresift.llm.near_duplicates import near_duplicate_groups, rare_shingles, super_minhash
 from caresift.llm.shingles import mixed, shingle_sets
 
 WIDTH = 4
@@ -69,6 +69,42 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_each_text_of_a_repeated_id_links(spark):
+    rnd = random.Random(5)
+    first, second = ([str(rnd.random()) for _ in range(60)] for _ in range(2))
+    rows = [(1, " ".join(first[:-1])), (5, " ".join(first)), (5, " ".join(second)), (7, " ".join(second[1:])), (8, "alone")]
+    out = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), WIDTH).collect()
+    assert {(r.doc_id, r.component_id) for r in out} == {(1, 1), (5, 1), (7, 1), (8, 8)}
+
+
+def test_large_group_with_many_unlinked_members_equals_brute_force(spark):
+    rnd = random.Random(8)
+    base, other = ([f"w{rnd.randrange(500)}" for _ in range(120)] for _ in range(2))
+    other[:95] = base[:95]
+    docs = []
+    for i in range(240):  # copies of two related texts; some add or lose words, many are too far from all others
+        text = list(rnd.choice((base, base, other)))
+        for _ in range(rnd.randrange(12)):
+            place = rnd.randrange(len(text))
+            text[place:place + rnd.choice((1, 1, 2))] = [f"n{rnd.randrange(40)}"] * rnd.choice((0, 1, 1, 2))
+        docs.append((i, " ".join(text)))
+    out = near_duplicate_groups(spark.createDataFrame(docs, "doc_id bigint, text string"), WIDTH).collect()
+    expected = brute_force(docs)
+    assert len(set(expected.values())) > 40
+    assert {r.doc_id: r.component_id for r in out} == expected
+
+
+def test_rare_shingles_hold_one_that_similar_sets_share(spark):
+    rnd = random.Random(2)
+    sets = {i: set(rnd.sample(range(60), rnd.randint(30, 58))) for i in range(60)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "class bigint, s array<bigint>")
+    rare = {(r["class"], r.bucket): r.largest for r in rare_shingles(df, 80).collect()}
+    similar = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert similar
+    for a, b in similar:
+        assert any(rare.get((a, x), 0) >= len(sets[b]) and rare.get((b, x), 0) >= len(sets[a]) for x in sets[a] & sets[b])
+
+
 def test_signature_estimates_similarity_with_low_variance():
     rng = np.random.default_rng(0)
     estimates = []
