@@ -155,9 +155,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
 
     sizes = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
     crowded = stored(members.join(sizes, "bucket"))
-    compared = classes.join(crowded.select("class").distinct(), "class", "left_semi")
-    sets = stored(rows.select("doc_id", version, "text")
-                  .join(compared.select("class", "version", F.col("node").alias("doc_id")), ["doc_id", "version"])
+    compared = stored(classes.join(crowded.select("class").distinct(), "class", "left_semi")
+                      .select("class", F.col("node").alias("doc_id"), "version"))
+    # The texts stay where they are while the list of those to compare is short enough to send.
+    chosen = F.broadcast(compared) if 32 * compared.count() <= BROADCAST_BYTES else compared
+    sets = stored(rows.select("doc_id", version, "text").join(chosen, ["doc_id", "version"])
                   .dropDuplicates(["class"]).select("class", "doc_id", shingle_array(F.col("text"), width).alias("s")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
