@@ -51,11 +51,17 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str = "clinic_id", fol
     Lines are encoded by ``csv_line`` and handed to Spark's CSV writer as a
     single column whose name is the header line; with a separator that never
     occurs and quote escaping off, the writer emits each line unchanged and
-    puts the header at the top of every file. Folders of ``run`` without any row
+    puts the header at the top of every file. It can't do so for a line break
+    inside a value, which would come back as two wrong rows: such a value fails
+    the run, and the Parquet table can hold it. Folders of ``run`` without any row
     left are overwritten by empty ones.
     """
     header = ",".join(df.columns)
-    lines = df.select(csv_line(df.columns).alias(header), F.col(partition_col).alias(folder_key))
+    line = csv_line(df.columns)
+    # The message names the folder only: records hold patient details.
+    where = F.concat(F.lit(f"line break in a value of a CSV record, {partition_col} "), F.col(partition_col).cast("string"))
+    whole = F.when(line.rlike("[\\r\\n]"), F.raise_error(where).cast("string")).otherwise(line)
+    lines = df.select(whole.alias(header), F.col(partition_col).alias(folder_key))
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder_key)
      .options(header=True, sep="\u0001", quote='"', escapeQuotes=False, quoteAll=False,
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

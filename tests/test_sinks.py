@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from caresift.plans.handoff import export_enrollment_csv, write_screened_roster
 from caresift.plans.jobs import screen_all_clinics
 from caresift.sources.sinks import read_csv_files, write_csv_by, write_partitioned_table
@@ -27,6 +29,15 @@ def test_csv_round_trip_keeps_null_empty_spaces_and_zeros(spark, tmp_path):
     assert folders == ["clinic=0012", "clinic=C2"]
 
 
+@pytest.mark.parametrize("value", ["a\nb", "a\r\nb", "\r"])
+def test_line_break_in_a_value_fails_the_csv_run_and_not_the_table(spark, tmp_path, value):
+    df = spark.createDataFrame([("C1", value), ("C1", "x")], "clinic_id string, a string")
+    with pytest.raises(Exception, match="line break in a value"):
+        write_csv_by(df, str(tmp_path / "csv"))
+    back = write_partitioned_table(df, str(tmp_path / "table"))
+    assert {r.a for r in back.collect()} == {value, "x"}
+
+
 def test_partitioned_table_overwrites_only_clinics_in_run(spark, tmp_path):
     df = odd_rows(spark)
     path = str(tmp_path / "table")
