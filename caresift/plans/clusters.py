@@ -44,7 +44,9 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     many rows gives one link per row and not one per pair.
     """
     edges = stored(edges)
-    lowest = stored(edges.groupBy("clinic_id", "key").agg(F.min("row_id").alias("first_row")))
+    # Most keys belong to one row only and link nothing.
+    lowest = stored(edges.groupBy("clinic_id", "key").agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+                    .filter("first_row <> last_row").drop("last_row"))
     # Both sides come from storage, so the join exchanges both and Spark can split a hot key.
     links = edges.join(lowest, ["clinic_id", "key"]).select("row_id", "first_row")
     return connected_components(links).select(F.col("node").alias("row_id"), F.col("component").alias("label"))

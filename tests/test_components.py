@@ -1,6 +1,7 @@
 import random
 
 from caresift.operators.components import connected_components
+from caresift.session import stored
 
 
 def union_find(links):
@@ -42,3 +43,19 @@ def test_long_chain_is_one_component(spark):
 def test_hub_and_no_links(spark):
     assert set(components(spark, [(500, i) for i in range(1000)]).values()) == {0}
     assert components(spark, [(1, 1)]) == {}
+
+
+def test_finished_components_leave_the_later_rounds(spark, monkeypatch):
+    sizes = []
+
+    def watched(df):
+        table = stored(df)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr("caresift.operators.components.stored", watched)
+    pairs = [(10_000 + 2 * i, 10_001 + 2 * i) for i in range(1000)]
+    chain = [(i, i + 1) for i in range(60)]
+    found = connected_components(spark.createDataFrame(pairs + chain, "a bigint, b bigint")).collect()
+    assert {r.node: r.component for r in found} == {b: a for a, b in pairs} | {i: 0 for i in range(1, 61)}
+    assert sum(size >= 1000 for size in sizes) == 2  # the links at the start and all components at the end
