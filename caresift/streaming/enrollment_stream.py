@@ -22,13 +22,17 @@ the stream's checkpoint this gives no lost and no doubled rows across restarts.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caresift.plans.enrollments import ENROLLMENT_COLUMNS, KEY, file_order, merge_latest
 from caresift.plans.profiles import PROFILES
-from caresift.plans.screening import kept_rows, screen
+from caresift.plans.screening import long_form_matches, screen_kept
+from caresift.session import stored
 from caresift.sources.tables import Lookups, read_if_written
 
 
@@ -39,6 +43,12 @@ class EnrollmentStream:
         self.state = state_path.rstrip("/")
         self.as_of = as_of
 
+    @cached_property
+    def _shared_lookups(self) -> Lookups:
+        """The lookups with the patients' code sets, which are matched once for all batches of a run."""
+        matches = long_form_matches(self.lookups, [p.name for p in PROFILES.values() if p.uses_codes])
+        return replace(self.lookups, matches=stored(matches))
+
     def _read(self, name: str, before: int | None = None) -> DataFrame | None:
         df = read_if_written(self.spark, f"{self.state}/{name}")
         return df if df is None or before is None else df.filter(F.col("_epoch") < before)
@@ -84,8 +94,7 @@ class EnrollmentStream:
         self._write(batch, "landed", epoch)
         files = batch.select("source_file").distinct()
         rows = self._rows_of(files, epoch)
-        kept = kept_rows(screen(rows, self.lookups, self.as_of, list(PROFILES.values()), ("source_file",)),
-                         extra=("source_file",))
+        kept = screen_kept(rows, self._shared_lookups, self.as_of, batch_cols=("source_file",))
         contributions = kept.join(file_order(rows), "source_file", "inner")
 
         before = self._current_contributions(epoch - 1)

@@ -2,8 +2,9 @@
 
 import datetime as dt
 
+from caresift.plans import screening
 from caresift.plans.profiles import PROFILES
-from caresift.plans.screening import screen
+from caresift.plans.screening import screen, screen_kept
 from tests.builders import lookups, roster
 
 AS_OF = dt.date(2024, 1, 15)
@@ -177,3 +178,18 @@ def test_hot_key_holding_a_third_of_rows(spark):
     hot = sorted(r for r, v in out.items() if v["mrn"] == "000000" and not v["delete"])
     assert hot == [1]
     assert sum(1 for v in out.values() if not v["delete"]) == 1 + 79
+
+
+def test_only_first_rows_that_pass_their_own_rules_meet_the_code_sets(spark, monkeypatch):
+    good = {"primary_insurance": "Medicare Part B", "secondary_insurance": "Some Plan", "place_of_service": "11"}
+    rows = [good | r for r in (
+        {"mrn": "1"}, {"mrn": "1"}, {"mrn": "1", "source_file": "f2.csv"},
+        {"mrn": "2", "place_of_service": "22"}, {"mrn": "2"},  # the repeat does not take the place of the rejected first row
+        {"mrn": "3"}, {"mrn": "4"}, {"mrn": None}, {"mrn": "5", "primary_insurance": "Other"})]
+    tables = lookups(spark, "office_visits", exclusions=["4"], diagnoses=[(m, "E11") for m in "1245"], rpm=["E11"])
+    profiles, went_on = [PROFILES["office_visits"]], []
+    monkeypatch.setattr(screening, "stored", lambda df: went_on.append(df) or df)
+    kept = screen_kept(roster(spark, rows), tables, AS_OF, profiles, ("source_file",))
+    assert sorted(r.row_id for r in went_on[0].collect()) == [1, 3, 6, 7]
+    whole = screening.kept_rows(screen(roster(spark, rows), tables, AS_OF, profiles, ("source_file",)), ("source_file",))
+    assert sorted(kept.collect()) == sorted(whole.collect()) and sorted(r.row_id for r in kept.collect()) == [1, 3]
