@@ -35,6 +35,6 @@ def extract_records(spark: SparkSession, path: str) -> DataFrame:
         F.concat_ws("/", path_part(address, 2), path_part(address, 1)).alias("file_name"),
         F.coalesce("_record", csv_field(only)).alias("line")))
     # Ids of one file's records follow each other, as one task numbered them.
-    first = records.groupBy("file_name").agg(F.min("line_id").alias("_first_id"))
+    first = stored(records.groupBy("file_name").agg(F.min("line_id").alias("_first_id")))
     return records.join(first, "file_name").select(
         "line_id", "clinic_id", "file_name", (F.col("line_id") - F.col("_first_id")).cast("int").alias("line_no"), "line")

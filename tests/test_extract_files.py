@@ -3,8 +3,9 @@
 import pytest
 
 from caresift.operators import steps
+from caresift.session import stored
 from caresift.sources.extract_files import extract_records
-from caresift.sources.extract_lines import malformed_lines, staged_rows
+from caresift.sources.extract_lines import file_layouts, malformed_lines, staged_rows
 
 FILES = {
     "0012/may 1+2.csv": '﻿MRN,Name\r\n007,"Doe, ""J"""\r\n8,\r\n9,""\r\n1,2,3\r\n\r\n4\r\n',
@@ -38,6 +39,16 @@ def test_records_with_a_wrong_field_count_are_set_apart(lines):
         ("1,2,3", 2, 3), ("4", 2, 1)]
 
 
+def test_lines_are_not_shuffled_to_meet_stored_layouts(spark, lines):
+    aliases = spark.createDataFrame([("0012", 0, "MRN", "mrn"), ("0012", 1, "Name", "first_name"), ("C2", 0, "MRN", "mrn")],
+                                    "clinic_id string, field_no int, source_header string, canonical_name string")
+    layouts = stored(file_layouts(lines, aliases))
+    for found, expected in ((staged_rows(lines, aliases, layouts), staged_rows(lines, aliases)),
+                            (malformed_lines(lines, layouts), malformed_lines(lines))):
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("second", ["name,mrn\nbob,2\n", "mrn,name\n2,bob,x\n", "mrn,name\n2\n"])
 def test_extract_step_refuses_files_that_do_not_fit(spark, tmp_path, second):
     (tmp_path / "a.csv").write_text("mrn,name\n1,ann\n")
