@@ -15,7 +15,9 @@
    common shingles are frequent, and only members that share a difference meet.
    Where many do, sixteen members are compared with the rest first, and then
    sixteen times as many each round, until all are compared or grouped.
-5. A comparison intersects the shingle sets of the two full texts.
+5. A comparison intersects the shingle sets of the two full texts. The text that
+   many are compared with stays, and each of the others travels to it once. Texts
+   take less room than their shingle sets, which are built where two texts meet.
 """
 
 from __future__ import annotations
@@ -99,6 +101,29 @@ def shingle_array(text: Column, width: int) -> Column:
     return shingles(text)
 
 
+def similar(first: Column, second: Column, width: int, percent: int) -> Column:
+    """Whether the shingle sets of two texts overlap by ``percent`` or more."""
+
+    @F.pandas_udf("boolean")
+    def compare(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
+        firsts, out = firsts.tolist(), []
+        for a, b in text_slices(firsts):
+            # Many pairs share their second text, whose set is built once.
+            place, distinct = pd.factorize(seconds[a:b])
+            known = shingle_sets(distinct.tolist(), width)
+            for one, k in zip(shingle_sets(firsts[a:b], width), place):
+                common = len(np.intersect1d(one, known[k], assume_unique=True))
+                out.append(100 * common >= percent * (len(one) + len(known[k]) - common))
+        return pd.Series(out, dtype=bool)
+
+    return compare(first, second)
+
+
+def _list_of_ids(ids: DataFrame) -> DataFrame:
+    """Send a list to every executor while it is short enough; the texts it is joined to then stay where they are."""
+    return F.broadcast(ids) if 32 * ids.count() <= BROADCAST_BYTES else ids
+
+
 def _rank(column: str) -> Column:
     """A fixed random order of the classes, in [0, 1)."""
     return (F.xxhash64(column, F.lit(11)).bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40))
@@ -113,12 +138,12 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     largest set that can still be similar if that shingle is the first common
     one. Shingles that occur once are counted but not returned.
     """
-    shingles = sets.select("class", F.size("s").alias("size"), F.explode("s").alias("bucket"))
-    common = shingles.groupBy("bucket").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    shingles = (sets.select("class", F.size("s").alias("size"), F.explode("s").alias("bucket"))
+                .withColumn("uses", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("uses > 1"))
     whole = Window.partitionBy("class")
     behind = F.count(F.lit(1)).over(whole) - F.row_number().over(whole.orderBy("uses", "bucket")) + 1
     largest = F.expr(f"({100 + percent} * behind) div {percent} - size")
-    placed = stored(shingles.join(common, "bucket").withColumn("behind", behind)
+    placed = stored(shingles.withColumn("behind", behind)
                     .filter(100 * F.col("behind") >= percent * F.col("size"))
                     .select("bucket", "class", "size", largest.alias("largest")))
     # Of two similar sets the smaller one must allow for a set of at least its own size.
@@ -147,40 +172,40 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
                                                    F.first("shingles").alias("size"), F.first("bands").alias("bands"))
                      .select("digest", "rows", "size", "bands", F.col("first.doc_id").alias("node"), "first.version",
                              F.monotonically_increasing_id().alias("class")))
-    members = classes.select("class", "node", "size", F.explode("bands").alias("bucket"))
     # Copies link to their class; only classes that have some need the join.
     copied = classes.filter("rows > 1").select("digest", "node")
     links = stored(with_id.select("doc_id", "digest").join(copied, "digest")
                    .select(F.col("doc_id").alias("a"), F.col("node").alias("b")).filter("a <> b"))
 
-    sizes = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
-    crowded = stored(members.join(sizes, "bucket"))
+    # Most buckets hold one class. A single shuffle of short rows counts the members and drops these.
+    members = (classes.select("class", F.explode("bands").alias("bucket"))
+               .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("members > 1"))
+    crowded = stored(stored(members).join(classes.select("class", "node", "size"), "class"))
     compared = stored(classes.join(crowded.select("class").distinct(), "class", "left_semi")
                       .select("class", F.col("node").alias("doc_id"), "version"))
-    # The texts stay where they are while the list of those to compare is short enough to send.
-    chosen = F.broadcast(compared) if 32 * compared.count() <= BROADCAST_BYTES else compared
-    sets = stored(rows.select("doc_id", version, "text").join(chosen, ["doc_id", "version"])
-                  .dropDuplicates(["class"]).select("class", "doc_id", shingle_array(F.col("text"), width).alias("s")))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The ids of those pairs of classes whose sets are similar."""
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        needed = stored(sets.join(ends, "class", "left_semi"))
-        held = 8 * (needed.agg(F.sum(F.size("s"))).first()[0] or 0)
-        # Few sets, which many pairs may share, go to every executor; more are shuffled to their pairs.
-        sent = F.broadcast(needed) if held <= BROADCAST_BYTES else needed
-        left = sent.select(F.col("class").alias("a"), F.col("doc_id").alias("id_a"), F.col("s").alias("set_a"))
-        right = sent.select(F.col("class").alias("b"), F.col("doc_id").alias("id_b"), F.col("s").alias("set_b"))
-        both = F.size("set_a") + F.size("set_b")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        return stored(pairs.join(left, "a").join(right, "b").filter(100 * common >= percent * (both - common))
-                      .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    texts = stored(rows.select("doc_id", version, "text").join(_list_of_ids(compared), ["doc_id", "version"])
+                   .select("class", "doc_id", "text"))
+
+    def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ids of those pairs of classes whose texts are similar."""
+        hubs = stored(texts.join(_list_of_ids(pairs.select(F.col("hub").alias("class")).distinct()), "class", "left_semi")
+                      .dropDuplicates(["class"]))
+        held = hubs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        # Few texts go to every executor; to more of them, the others are shuffled.
+        sent = (F.broadcast(hubs) if held <= BROADCAST_BYTES else hubs).select(
+            F.col("class").alias("hub"), F.col("doc_id").alias("b"), F.col("text").alias("hub_text"))
+        other = F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+        others = _list_of_ids(pairs.select(other.alias("class"), "hub"))
+        return stored(texts.join(others, "class").join(sent, "hub")
+                      .filter(similar(F.col("text"), F.col("hub_text"), width, percent))
+                      .select(F.col("doc_id").alias("a"), "b"))
 
     def candidates(joined: DataFrame) -> DataFrame:
-        """Distinct pairs whose sizes alone do not rule the similarity out."""
+        """Distinct pairs whose sizes alone do not rule the similarity out; others are compared with ``hub`` too."""
         return (joined.filter((F.col("class") != F.col("other"))
                               & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
-                .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct())
+                .groupBy(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
+                .agg(F.max("other").alias("hub")))
 
     def still_split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         """Members of buckets that hold several groups, with their ``component``."""
@@ -195,11 +220,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     centers = stored(crowded.join(company, "class").groupBy("bucket").agg(center.alias("c"))
                      .select("bucket", F.col("c.class").alias("other"), F.col("c.size").alias("other_size")))
     tested = stored(candidates(crowded.join(centers, "bucket")))
-    links = links.unionByName(confirmed(tested))
+    links = links.unionByName(confirmed(tested, texts))
     groups = connected_components(links)
 
     unsettled = still_split(crowded.filter("members > 2"), groups).select("class", "node", "size").distinct()
-    rare = stored(rare_shingles(sets.join(unsettled, "class", "left_semi"), percent))
+    texts = stored(texts.join(_list_of_ids(unsettled.select("class")), "class", "left_semi").dropDuplicates(["class"]))
+    rare = stored(rare_shingles(texts.select("class", shingle_array(F.col("text"), width).alias("s")), percent))
     sizes = rare.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     larger = rare.join(sizes, "bucket").join(unsettled, "class").withColumn("r", _rank("class"))
     reach, before = FIRST_MEMBERS, 0
@@ -214,7 +240,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
         met = grouped.join(hubs, "bucket").filter(
             "component <> other_component AND other_size <= largest AND size <= other_largest")
         pairs = stored(candidates(met).join(tested, ["a", "b"], "left_anti"))
-        tested, links = tested.unionByName(pairs), links.unionByName(confirmed(pairs))
+        tested, links = tested.unionByName(pairs), links.unionByName(confirmed(pairs, texts))
         groups = connected_components(links)
         larger, before, reach = grouped.drop("component"), reach, reach * FIRST_MEMBERS
 

@@ -1,8 +1,14 @@
+import json
+import os
 import random
 import re
+import subprocess
+import sys
 
 import numpy as np
 
+import caresift
+
 from caresift.llm.near_duplicates import near_duplicate_groups, rare_shingles, super_minhash
 from caresift.llm.shingles import mixed, shingle_sets
 
@@ -119,3 +125,40 @@ def test_signature_estimates_similarity_with_low_variance():
 def test_very_long_text_goes_through_in_chunks():
     text = "word%d " * 900_000 % tuple(range(900_000))
     assert len(shingle_sets([text, "a b"], WIDTH)[0]) == 900_000 - WIDTH + 1
+
+
+SHUFFLED_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from caresift.llm import near_duplicates
+source, folder = sys.argv[1:]
+conf = {"spark.master": "local[4]", "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.eventLog.enabled": "true", "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": f"file://{folder}", "spark.sql.warehouse.dir": f"{folder}-warehouse"}
+spark = SparkSession.builder.config(map=conf).getOrCreate()
+near_duplicates.BROADCAST_BYTES = 200_000  # lists of ids fit, the texts don't
+print("kept", near_duplicates.near_duplicate_groups(spark.read.json(source, "doc_id bigint, text string")).filter("kept").count())
+spark.stop()
+"""
+
+
+def test_texts_too_many_to_broadcast_take_little_shuffle(tmp_path):
+    rnd = random.Random(4)
+    texts = []
+    for _ in range(300):  # made-up families of near copies
+        base = ["".join(rnd.choices("abcdefghijklmnop", k=6)) for _ in range(300)]
+        for _ in range(5):
+            text = list(base)
+            text[rnd.randrange(300)] = "changed"
+            texts.append(" ".join(text))
+    source, events = tmp_path / "docs.json", tmp_path / "events"
+    source.write_text("".join(json.dumps({"doc_id": i, "text": t}) + "\n" for i, t in enumerate(texts)))
+    events.mkdir()
+    root = os.path.dirname(os.path.dirname(caresift.__file__))
+    run = subprocess.run([sys.executable, "-c", SHUFFLED_RUN, str(source), str(events)], capture_output=True, text=True,
+                         timeout=300, env={**os.environ, "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])})
+    assert "kept 300" in run.stdout, run.stderr[-2000:]
+    tasks = [json.loads(line) for f in events.rglob("*") if f.is_file() and not f.name.startswith(".")
+             for line in f.open() if "SparkListenerTaskEnd" in line]
+    moved = sum(t["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks if t.get("Task Metrics"))
+    assert 0 < moved < 3 * sum(map(len, texts))
